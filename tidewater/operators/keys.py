@@ -33,13 +33,16 @@ def upsert_by_key(
     batch: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
+    batch_wins: bool = True,
 ) -> DataFrame:
     """Merge ``batch`` into ``current`` so that each key keeps one row.
 
-    Among all rows of a key the one with the greatest ``order`` wins; every batch
-    row outranks every current row. Replaying the same batch gives the same table.
-    Rows with a null key are rejected (left out). Returns the key and value columns
-    of ``current`` (or of ``batch`` when there is no current table).
+    Among all rows of a key the one with the greatest ``order`` wins. With
+    ``batch_wins`` every batch row outranks every current row (the current table
+    need not carry the order columns); otherwise only ``order`` decides, so a late
+    batch row older than the stored one loses. Replaying the same batch gives the
+    same table. Rows with a null key are rejected (left out). Returns the key and
+    value columns of ``current`` (or of ``batch`` when there is no current table).
     """
     values = [c for c in batch.columns if c not in key and c not in order]
     parts = [batch.withColumn("_batch", F.lit(1))]
@@ -54,7 +57,10 @@ def upsert_by_key(
     for p in parts[1:]:
         merged = merged.unionByName(p.select(*key, *order, *values, "_batch"))
     keyed = merged.where(_all_not_null(key))
-    return _pick(keyed, key, [F.col("_batch"), *[F.col(o) for o in order]], values, largest=True)
+    ranking = [F.col(o) for o in order]
+    if batch_wins:
+        ranking.insert(0, F.col("_batch"))
+    return _pick(keyed, key, ranking, values, largest=True)
 
 
 def _all_not_null(cols: Sequence[str]) -> Column:

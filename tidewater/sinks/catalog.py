@@ -57,7 +57,7 @@ def write_with_layout(
     table: str,
     path: str,
     style: str = "key",
-    key: str | None = None,
+    key: str | Sequence[str] | None = None,
     sort_by: Sequence[str] = (),
     buckets: int | None = None,
     mode: str = "overwrite",
@@ -69,19 +69,25 @@ def write_with_layout(
     * ``all``: a small table written as a few sorted files, meant to be broadcast;
     * ``even``: spread round-robin over ``buckets`` files.
 
-    Returns the stored table.
+    With ``mode='overwrite'`` the old catalog entry is dropped first (its files stay
+    where they are, since callers write each version to a new ``path``), so a new
+    version may be computed from the version it replaces. Returns the stored table.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{database}.{table}"
+    ensure_namespace(spark, database)
+    if mode == "overwrite":
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     if style == "key":
         if key is None:
             raise ValueError("style='key' needs a key column")
+        keys = [key] if isinstance(key, str) else list(key)
         writer = (
-            df.repartition(n, key)
+            df.repartition(n, *keys)
             .write.mode(mode)
-            .bucketBy(n, key)
-            .sortBy(*(sort_by or [key]))
+            .bucketBy(n, *keys)
+            .sortBy(*(sort_by or keys))
         )
     elif style == "all":
         laid = df.coalesce(1)
