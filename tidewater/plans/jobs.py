@@ -389,3 +389,27 @@ def zone_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Outcomes of a small rule set on the trusted customer zone."""
     zone = lake.customer_trusted(_customers(spark, root))
     return quality.evaluate_rules(zone, ZONE_QUALITY_RULES)
+
+
+# ---------------------------------------------------------------- usage and model
+
+
+def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct listeners per day."""
+    from tidewater.plans import usage
+
+    return usage.approx_daily_listeners(_events(spark, root))
+
+
+def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct reporting devices per day."""
+    from tidewater.plans import usage
+
+    return usage.approx_daily_devices(_steps(spark, root))
+
+
+def step_distance_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of step distance from accelerometer motion."""
+    from tidewater.plans import model
+
+    return model.predict_distance(_training(spark, root, True))
