@@ -16,7 +16,7 @@ from tidewater.operators.topk import top_k
 from tidewater.schemas import struct
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -25,7 +25,7 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count`` (all rows, repeats and nulls included)."""
-    return _union_all(
+    return union_all(
         [
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
@@ -35,20 +35,23 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def reconcile_counts(
-    spark: SparkSession, actual: DataFrame, expected: Sequence[tuple[str, int]]
-) -> DataFrame:
-    """Expected against actual row counts with a difference and a verdict per table.
-
-    ``actual`` has ``table_name`` and ``row_count``. The verdict is ``match``,
-    ``mismatch``, ``unexpected`` (counted but not expected) or ``missing``
-    (expected but not counted).
-    """
-    exp = spark.createDataFrame(
+def expectations(spark: SparkSession, expected: Sequence[tuple[str, int | None]]) -> DataFrame:
+    """A small ``(table_name, expected)`` DataFrame from a list of expected row counts."""
+    return spark.createDataFrame(
         [(n, int(e) if e is not None else None) for n, e in expected],
         "table_name string, expected bigint",
     )
+
+
+def reconcile_counts(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Expected against actual row counts with a difference and a verdict per table.
+
+    ``actual`` has ``table_name`` and ``row_count``; ``expected`` has ``table_name``
+    and ``expected``. The verdict is ``match``, ``mismatch``, ``unexpected``
+    (counted but not expected) or ``missing`` (expected but not counted).
+    """
     act = actual.select("table_name", F.col("row_count").cast("long").alias("actual"))
+    exp = expected.select("table_name", F.col("expected").cast("long").alias("expected"))
     joined = act.join(exp, "table_name", "full_outer")
     verdict = (
         F.when(F.col("actual").isNull(), "missing")
@@ -67,7 +70,7 @@ def reconcile_counts(
 
 def null_key_counts(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows whose key is null, per table; empty strings are not null."""
-    return _union_all(
+    return union_all(
         [
             df.agg(
                 F.count_if(F.col(key).isNull()).alias("null_count"),

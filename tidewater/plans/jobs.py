@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import quality
 from tidewater.operators.quality import Rule
-from tidewater.plans import analytics, lake, warehouse
+from tidewater.plans import analytics, lake, model, usage, warehouse
+from tidewater.plans.lake_build import check_and_write_zone
 from tidewater.session import fresh_dir
 from tidewater.sinks.catalog import guard_not_null, reset_tables, write_with_layout
 from tidewater.sources.tables import read_parquet_table
@@ -273,8 +274,6 @@ def reduced_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish_zone(spark: SparkSession, zone: DataFrame, table: str) -> DataFrame:
-    from tidewater.plans.lake_build import check_and_write_zone
-
     stored, _ = check_and_write_zone(spark, zone, LAKE_DB, table)
     return stored
 
@@ -288,7 +287,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_counts(
-    spark: SparkSession, root: str, expectations: list[tuple[str, int]] | None = None
+    spark: SparkSession, root: str, expected: list[tuple[str, int]] | None = None
 ) -> DataFrame:
     """Actual against expected row counts with a verdict per table.
 
@@ -297,27 +296,19 @@ def reconcile_counts(
     measures how many repeats arrived.
     """
     actual = quality.table_row_counts({n: _t(spark, root, n) for n in INPUT_TABLES})
-    if expectations is None:
-        expected = quality._union_all(
+    if expected is None:
+        wanted = quality.union_all(
             [
-                _t(spark, root, n).distinct().agg(F.count(F.lit(1)).alias("expected"))
+                _t(spark, root, n)
+                .distinct()
+                .agg(F.count(F.lit(1)).alias("expected"))
                 .select(F.lit(n).alias("table_name"), "expected")
                 for n in INPUT_TABLES
             ]
         )
-        act = actual.select("table_name", F.col("row_count").alias("actual"))
-        joined = act.join(expected, "table_name", "full_outer")
-        verdict = (
-            F.when(F.col("actual").isNull(), "missing")
-            .when(F.col("expected").isNull(), "unexpected")
-            .when(F.col("actual") == F.col("expected"), "match")
-            .otherwise("mismatch")
-        )
-        return joined.select(
-            "table_name", "actual", "expected",
-            (F.col("actual") - F.col("expected")).alias("difference"), verdict.alias("verdict"),
-        )
-    return quality.reconcile_counts(spark, actual, expectations)
+    else:
+        wanted = quality.expectations(spark, expected)
+    return quality.reconcile_counts(actual, wanted)
 
 
 def null_key_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -396,20 +387,14 @@ def zone_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct listeners per day."""
-    from tidewater.plans import usage
-
     return usage.approx_daily_listeners(_events(spark, root))
 
 
 def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct reporting devices per day."""
-    from tidewater.plans import usage
-
     return usage.approx_daily_devices(_steps(spark, root))
 
 
 def step_distance_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of step distance from accelerometer motion."""
-    from tidewater.plans import model
-
     return model.predict_distance(_training(spark, root, True))

@@ -26,7 +26,8 @@ def song_plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
-def _tuple_from_match(joined: DataFrame) -> DataFrame:
+def songplay_tuple(joined: DataFrame) -> DataFrame:
+    """The songplay columns of a play joined to its catalog row (start second, ids, session)."""
     return joined.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").cast("long").alias("user_id"),
@@ -55,7 +56,7 @@ def songplay_matches(events: DataFrame, songs: DataFrame, guards: bool = True) -
     joined = plays.join(
         cat, (plays["song"] == cat["title"]) & (plays["artist"] == cat["artist_name"]), "inner"
     )
-    return _tuple_from_match(joined)
+    return songplay_tuple(joined)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     joined = plays.join(
         cat, (plays["song"] == cat["title"]) & (plays["artist"] == cat["artist_name"]), "inner"
     )
-    return _tuple_from_match(joined).distinct()
+    return songplay_tuple(joined).distinct()
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.keys import upsert_by_key
 from tidewater.plans import lake, serving, warehouse
 from tidewater.plans.serving import ARRIVAL
 from tidewater.session import shared_dir
@@ -189,10 +190,7 @@ def stream_session_item_history(
             "sessionId", "itemInSession", "artist", F.col("song").alias("song_title"),
             F.col("length").cast("float").alias("song_length"), *ARRIVAL,
         )
-        from tidewater.operators.keys import upsert_by_key
-
-        keyed = upsert_by_key(current, batch_rows, ["sessionId", "itemInSession"], list(ARRIVAL), batch_wins=False)
-        return keyed
+        return upsert_by_key(current, batch_rows, ["sessionId", "itemInSession"], list(ARRIVAL), batch_wins=False)
 
     snapshot = upsert_snapshots(spark, "session_item_history", events, prepare, merge, max_files_per_trigger)
     return snapshot.select("sessionId", "itemInSession", "artist", "song_title", "song_length")
@@ -211,7 +209,7 @@ def stream_plays_by_hour(
     stream = read_stream(spark, events, _schema_of(spark, events), max_files_per_trigger)
     plays = warehouse.song_plays(stream).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     joined = plays.join(catalog, (plays["song"] == catalog["title"]) & (plays["artist"] == catalog["artist_name"]))
-    tuples = warehouse._tuple_from_match(joined).dropDuplicates()
+    tuples = warehouse.songplay_tuple(joined).dropDuplicates()
     per_hour = tuples.groupBy(F.hour("start_time").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("play_count")
     )
