@@ -68,10 +68,14 @@ def consolidated_events_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_events_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed staging rows of the JSON event logs, within an error budget of 10,000 rejects."""
-    accepted, _ = load_json_records(
+    """Typed staging rows of the JSON event logs, within an error budget of 10,000 rejects.
+
+    The rejects stay available as the view ``staging_events_rejects`` for the error report.
+    """
+    accepted, rejects = load_json_records(
         under(_lines(spark, root), EVENT_LOGS), STAGING_EVENTS_SCHEMA, ERROR_BUDGET, "staging_events"
     )
+    _error_report(rejects).createOrReplaceTempView("staging_events_rejects")
     return accepted
 
 

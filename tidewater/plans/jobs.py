@@ -377,9 +377,14 @@ ZONE_QUALITY_RULES = (
 
 
 def zone_quality_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Outcomes of a small rule set on the trusted customer zone."""
+    """Evaluate a small rule set on the trusted customer zone and publish it with the zone.
+
+    The outcomes are recorded in the lake's rule log before the zone is written;
+    a failed rule never blocks the write.
+    """
     zone = lake.customer_trusted(_customers(spark, root))
-    return quality.evaluate_rules(zone, ZONE_QUALITY_RULES)
+    _, outcomes = check_and_write_zone(spark, zone, LAKE_DB, "customer_trusted", ZONE_QUALITY_RULES)
+    return outcomes.select("rule", "metric", "passed")
 
 
 # ---------------------------------------------------------------- usage and model

@@ -66,7 +66,8 @@ def write_with_layout(
 
     * ``key``: hash-bucketed on ``key`` and sorted, so later joins and aggregates on
       the key can skip the shuffle and min/max statistics prune sorted files;
-    * ``all``: a small table written as a few sorted files, meant to be broadcast;
+    * ``all``: a small table written as a few range-sorted files (``buckets``,
+      default 4), meant to be broadcast; the upstream work stays parallel;
     * ``even``: spread round-robin over ``buckets`` files.
 
     With ``mode='overwrite'`` the old catalog entry is dropped first (its files stay
@@ -90,7 +91,8 @@ def write_with_layout(
             .sortBy(*(sort_by or keys))
         )
     elif style == "all":
-        laid = df.coalesce(1)
+        files = buckets or 4
+        laid = df.repartitionByRange(files, *sort_by) if sort_by else df.repartition(files)
         writer = (laid.sortWithinPartitions(*sort_by) if sort_by else laid).write.mode(mode)
     elif style == "even":
         laid = df.repartition(n)
