@@ -235,3 +235,35 @@ def test_catalog_columns_lists_the_seven_tables(spark, sf):
     assert tables == set(builds.WAREHOUSE_TABLES)
     fact = [(r["position"], r["column_name"], r["data_type"]) for r in cols.where(F.col("table_name") == "songplays").collect()]
     assert fact[:2] == [(1, "songplay_id", "bigint"), (2, "start_time", "timestamp_ntz")]
+
+
+def test_read_landing_lines_numbers_lines_per_file(spark, tmp_path):
+    # Made-up landing files for the test, one of them split into several blocks.
+    (tmp_path / "log_data").mkdir()
+    big = [f'{{"n": {i}}}' for i in range(1, 3001)]
+    (tmp_path / "log_data" / "a.json").write_text("\n".join(big) + "\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("h1,h2\n1,2\n\n3,4\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        from tidewater.sources.lines import read_landing_lines
+
+        got = rows(read_landing_lines(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [("log_data/a.json", i, b) for i, b in enumerate(big, start=1)]
+    expected += [("b.csv", 1, "h1,h2"), ("b.csv", 2, "1,2"), ("b.csv", 3, ""), ("b.csv", 4, "3,4")]
+    assert sorted(got) == sorted(expected)
+
+
+def test_json_paths_fill_columns_by_position(spark):
+    from pyspark.sql import types as T
+
+    # Made-up records for the test; the paths rename and reach into a nested object.
+    data = [("log_data/p.json", 1, '{"a": {"b": "7"}, "name": "x"}'), ("jsonpaths.json", 1, '{"jsonpaths": ["$.name", "$.a.b"]}')]
+    lines = _lines_df(spark, data)
+    paths = json_records.json_paths_document(lines, "jsonpaths.json")
+    schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("count", T.IntegerType())])
+    accepted, rejects = json_records.load_json_records(
+        lines.where(F.col("path").startswith("log_data/")), schema, 0, "paths", paths=paths
+    )
+    assert rows(accepted) == [("x", 7)] and rejects.count() == 0

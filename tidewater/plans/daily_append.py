@@ -34,17 +34,13 @@ def _same_tuple(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def new_songplays(fact: DataFrame, batch_events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Distinct guarded songplay tuples of a batch that ``fact`` does not hold yet.
+def new_songplays(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """Songplay tuples of ``rows`` (already distinct) that ``fact`` does not hold yet.
 
     Only fact rows inside the batch's start-time range can match, so the anti-join
     reads that slice of the (start-time sorted) fact rather than all of it.
     """
-    rows = warehouse.songplay_rows(batch_events, songs)
-    plays = warehouse.song_plays(batch_events)
-    bounds = plays.agg(
-        epoch_ms_to_timestamp(F.min("ts")).alias("lo"), epoch_ms_to_timestamp(F.max("ts")).alias("hi")
-    ).first()
+    bounds = rows.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return rows.limit(0)
     existing = fact.where(F.col("start_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
@@ -52,34 +48,55 @@ def new_songplays(fact: DataFrame, batch_events: DataFrame, songs: DataFrame) ->
     return rows.join(existing, _same_tuple(rows, existing), "left_anti")
 
 
-def append_songplays(
-    spark: SparkSession, database: str, table: str, batch_events: DataFrame, songs: DataFrame
-) -> None:
-    """Append one batch to ``database.table``.
+def append_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Append the new tuples of ``rows`` to the fact ``name`` with ids after its current maximum.
 
-    Ids start after the table's current maximum. A null start time or user id fails
-    the append before anything is written.
+    A null start time or user id fails the append before anything is written.
     """
-    name = f"{database}.{table}"
     fact = spark.table(name)
-    fresh = new_songplays(fact, batch_events, songs)
+    fresh = new_songplays(fact, rows)
     top = fact.agg(F.max("songplay_id").alias("m")).first()["m"]
     start = 0 if top is None else int(top) + 1
     with_ids = with_surrogate_key(fresh, "songplay_id", start=start).select("songplay_id", *SONGPLAY_TUPLE)
-    guard_not_null(with_ids, ["start_time", "user_id"], table).write.insertInto(name)
+    guard_not_null(with_ids, ["start_time", "user_id"], name).write.insertInto(name)
+
+
+def append_songplays(
+    spark: SparkSession, database: str, table: str, batch_events: DataFrame, songs: DataFrame
+) -> None:
+    """Append one day's log rows to ``database.table`` as new songplay tuples."""
+    append_rows(spark, f"{database}.{table}", warehouse.songplay_rows(batch_events, songs))
+
+
+def songplay_rows_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct (songplay tuple, log day) pairs: every day whose file produces the tuple."""
+    plays = warehouse.song_plays(events).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    cat = (
+        songs.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
+        .select("title", "artist_name", "song_id", "artist_id")
+        .distinct()
+    )
+    joined = plays.join(cat, (plays["song"] == cat["title"]) & (plays["artist"] == cat["artist_name"]))
+    return warehouse.songplay_tuple(joined, log_date().alias("day")).distinct()
 
 
 def songplays_by_day(
     spark: SparkSession, events: DataFrame, songs: DataFrame, database: str = "warehouse",
     table: str = "songplays_daily",
 ) -> DataFrame:
-    """Create an empty fact and append the batches of ``events`` in log-file date order."""
+    """Create an empty fact and append the batches of ``events`` in log-file date order.
+
+    The log is matched to the catalog once (each row tagged with its file's day) and
+    checkpointed; every daily append then works on that day's matched tuples only.
+    """
     reset_tables(spark, database, [table])
     empty = spark.createDataFrame([], struct(SONGPLAYS_DDL))
     write_with_layout(empty, database, table, fresh_dir(spark, table), style="even", buckets=1)
-    days = [r[0] for r in events.select(log_date().alias("d")).distinct().orderBy("d").collect()]
+    staged = songplay_rows_by_day(events, songs).checkpoint(eager=True)
+    days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        append_songplays(spark, database, table, events.where(log_date() == F.lit(day)), songs)
+        batch = staged.where(F.col("day") == F.lit(day)).select(*SONGPLAY_TUPLE).distinct()
+        append_rows(spark, f"{database}.{table}", batch)
     return spark.table(f"{database}.{table}")
 
 

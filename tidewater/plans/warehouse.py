@@ -11,7 +11,7 @@ enforced, and downstream counts fan out accordingly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import calendar_parts, epoch_ms_to_timestamp, weekday_name, weekday_number
@@ -26,8 +26,8 @@ def song_plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
-def songplay_tuple(joined: DataFrame) -> DataFrame:
-    """The songplay columns of a play joined to its catalog row (start second, ids, session)."""
+def songplay_tuple(joined: DataFrame, *extra: Column) -> DataFrame:
+    """The songplay columns of a play joined to its catalog row, plus any ``extra`` columns."""
     return joined.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").cast("long").alias("user_id"),
@@ -37,6 +37,7 @@ def songplay_tuple(joined: DataFrame) -> DataFrame:
         F.col("sessionId").cast("long").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
+        *extra,
     )
 
 

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every file below ``root`` as ``(path, line_no, body)``; paths relative to ``root``.
 
-    Line numbers count from 1 within each file, in file order (block offset, then
-    position within the block).
+    Line numbers count from 1 within each file. A large file is read as several
+    blocks by several tasks, so numbering never funnels a file through one task:
+    each block's lines are counted (one small row per block), the counts of earlier
+    blocks of the same file give the block's first line number, and a line's
+    position inside its block comes from the order in which its task read it.
     """
     base = root.rstrip("/") + "/"
     raw = (
@@ -29,10 +32,17 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
             F.col("value").alias("body"),
         )
     )
-    in_file = Window.partitionBy("_file").orderBy("_block", "_pos")
-    return raw.select(
+    blocks = raw.groupBy("_file", "_block").agg(
+        F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "_file", "_block", "_first_pos", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["_file", "_block"])
+    return numbered.select(
         F.regexp_replace(F.col("_file"), r"^.*?" + _escape(base), "").alias("path"),
-        F.row_number().over(in_file).cast("int").alias("line_no"),
+        (F.col("_before") + F.col("_pos") - F.col("_first_pos") + F.lit(1)).cast("int").alias("line_no"),
         "body",
     )
 
