@@ -81,7 +81,8 @@ def latest_per_key(
 
     With ``descending=False`` the smallest ``order`` wins instead. Ties are broken by
     the smallest ``tie_break`` values, then by the smallest remaining columns, so the
-    pick never depends on row order; exact repeats collapse into one row.
+    pick never depends on row order; exact repeats collapse into one row. Nulls sort
+    last in the ordering and in every tie-break column.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order]
@@ -89,6 +90,6 @@ def latest_per_key(
     ties += [c for c in rest if c not in ties]
     o = F.col(order)
     primary = [o.isNull(), -o] if descending else [o.isNull(), o]
-    ordering = primary + [F.col(c) for c in ties]
+    ordering = primary + [x for c in ties for x in (F.col(c).isNull(), F.col(c))]
     picked = _pick(df, keys, ordering, [order, *rest], largest=False)
     return picked.select(*df.columns)

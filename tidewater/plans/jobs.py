@@ -403,3 +403,13 @@ def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
 def step_distance_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of step distance from accelerometer motion."""
     return model.predict_distance(_training(spark, root, True))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listening session: user, first and last play, plays and distinct songs."""
+    return usage.session_summary(_events(spark, root))
+
+
+def daily_active_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct listeners per day and subscription level."""
+    return usage.daily_active_levels(_events(spark, root))
