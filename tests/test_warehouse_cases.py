@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tests.helpers import duck_rows, rows
 from tidewater.functions import epoch_ms_to_timestamp, rounded_ratio, weekday_name, weekday_number

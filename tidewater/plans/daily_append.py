@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.ids import with_surrogate_key
 from tidewater.plans import warehouse
-from tidewater.functions import epoch_ms_to_timestamp
 from tidewater.schemas import SONGPLAY_TUPLE, SONGPLAYS_DDL, struct
 from tidewater.session import fresh_dir
 from tidewater.sinks.catalog import guard_not_null, reset_tables, write_with_layout
