@@ -59,3 +59,30 @@ def test_session_item_stream_lets_newest_line_win_across_batches(spark, sf):
     out = zones.stream_session_item_history(spark, src, max_files_per_trigger=1)
     expected = serving.session_item_history(serving.consolidate_events(events, keep=ARRIVAL))
     assert_same_bag(out, expected.columns, rows(expected))
+
+
+def test_plays_by_hour_stream_counts_each_tuple_once(spark, sf):
+    from tidewater.plans import analytics, warehouse
+
+    events = read_parquet_table(spark, sf, "listen_events")
+    songs = read_parquet_table(spark, sf, "song_catalog")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events"
+    # Cut by line number, so a repeated tuple can arrive in a later file than its first copy.
+    _arrive(events, folder, 0, 2, "line_no")
+    zones.stream_plays_by_hour(spark, folder, songs, max_files_per_trigger=1)
+    _arrive(events, folder, 1, 2, "line_no")
+    out = zones.stream_plays_by_hour(spark, folder, songs, max_files_per_trigger=1)
+    expected = analytics.plays_by_hour(warehouse.songplay_rows(events, songs), warehouse.dim_time(events))
+    assert rows(out) == rows(expected)
+
+
+def test_step_trainer_stream_matches_batch_zone(spark, sf):
+    customers = read_parquet_table(spark, sf, "customer_landing")
+    readings = read_parquet_table(spark, sf, "accelerometer_landing")
+    steps = read_parquet_table(spark, sf, "step_trainer_landing")
+    curated = lake.customers_curated(lake.customer_trusted(customers), readings)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/steps"
+    _split(steps, folder, 3, "distancefromobject")
+    out = zones.stream_step_trainer_trusted(spark, folder, curated, max_files_per_trigger=1)
+    expected = lake.step_trainer_trusted(steps, curated)
+    assert_same_bag(out, expected.columns, rows(expected))
