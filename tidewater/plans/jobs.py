@@ -37,23 +37,23 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet_table(spark, root, name)
 
 
-def _events(spark, root):
+def _events(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root, "listen_events")
 
 
-def _songs(spark, root):
+def _songs(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root, "song_catalog")
 
 
-def _customers(spark, root):
+def _customers(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root, "customer_landing")
 
 
-def _readings(spark, root):
+def _readings(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root, "accelerometer_landing")
 
 
-def _steps(spark, root):
+def _steps(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root, "step_trainer_landing")
 
 
@@ -136,7 +136,7 @@ def unmatched_play_songs(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
-def _star(spark: SparkSession, root: str):
+def _star(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     events, songs = _events(spark, root), _songs(spark, root)
     return events, songs, warehouse.songplay_rows(events, songs)
 
@@ -225,7 +225,7 @@ def customers_curated(spark: SparkSession, root: str) -> DataFrame:
     return _publish_zone(spark, zone, "customers_curated")
 
 
-def _curated(spark, root):
+def _curated(spark: SparkSession, root: str) -> DataFrame:
     trusted = lake.customer_trusted(_customers(spark, root))
     return lake.customers_curated(trusted, _readings(spark, root))
 
@@ -236,7 +236,7 @@ def step_trainer_trusted(spark: SparkSession, root: str) -> DataFrame:
     return _publish_zone(spark, zone, "step_trainer_trusted")
 
 
-def _training(spark, root, same_owner):
+def _training(spark: SparkSession, root: str, same_owner: bool) -> DataFrame:
     customers, readings, steps = _customers(spark, root), _readings(spark, root), _steps(spark, root)
     trusted = lake.customer_trusted(customers)
     curated = lake.customers_curated(trusted, readings)

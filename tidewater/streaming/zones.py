@@ -199,7 +199,11 @@ def stream_session_item_history(
 def stream_plays_by_hour(
     spark: SparkSession, events: str, songs: DataFrame, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep plays per hour current; each distinct songplay tuple counts once across batches."""
+    """Keep plays per hour current; each distinct songplay tuple counts once across batches.
+
+    Each micro-batch publishes the complete 24-row result as a new snapshot, so a
+    reader never sees a half-written result and a replayed batch rewrites its own.
+    """
     catalog = (
         songs.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
         .select("title", "artist_name", "song_id", "artist_id")
@@ -213,13 +217,16 @@ def stream_plays_by_hour(
     per_hour = tuples.groupBy(F.hour("start_time").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("play_count")
     )
-    out = f"{loc}/output"
+    root = f"{loc}/snapshots"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}")
 
     writer = per_hour.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", f"{loc}/checkpoint"
     )
     run_available(writer)
-    return spark.read.parquet(out).orderBy("hour")
+    versions = _versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], "hour int, play_count bigint")
+    return spark.read.parquet(f"{root}/{versions[-1]}").orderBy("hour")
