@@ -136,3 +136,11 @@ def test_top_k_breaks_ties_by_title(spark):
     plays = spark.createDataFrame([("S1",), ("S2",), ("S3",)], "song_id string")
     songs = spark.createDataFrame([("S1", "b"), ("S2", "a"), ("S3", "c")], "song_id string, title string")
     assert rows(analytics.top_songs(plays, songs, k=2)) == [("a", 1), ("b", 1)]
+
+
+def test_ordered_surrogate_keys_follow_the_order(spark):
+    from tidewater.operators.ids import with_surrogate_key
+
+    df = spark.range(0, 5000).selectExpr("(id * 7919) % 5000 AS k").repartition(7)
+    got = with_surrogate_key(df, "sid", start=10, order=["k"]).collect()
+    assert sorted((r["sid"], r["k"]) for r in got) == [(10 + i, i) for i in range(5000)]

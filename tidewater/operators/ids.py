@@ -2,8 +2,9 @@
 
 A global ``row_number()`` funnels every row through one task, and
 ``monotonically_increasing_id()`` leaves gaps. Instead the input is first written
-to the shared checkpoint folder, which fixes its partitions and the row order in
-each one even if an executor is lost and a task reruns. Then only one number per
+to the shared folder (as Parquet, or as a reliable checkpoint when the ids must
+follow an ordering), which fixes its partitions and the row order in each one even
+if an executor is lost and a task reruns. Then only one number per
 partition (its row count) is gathered, turned into running offsets, and broadcast
 back; the broadcast holds one row per partition, a bound that does not grow with
 the data volume.
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import ensure_checkpoint_dir, fresh_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -34,9 +35,15 @@ def with_surrogate_key(
     maximum id plus one as ``start``.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    laid_out = df.orderBy(*order) if order else df
-    stable = laid_out.checkpoint(eager=True)
+    if order:
+        # Ordered ids need the sorted partitions back in their original order, which a
+        # reliable checkpoint keeps (a file scan may pack files in another order).
+        ensure_checkpoint_dir(spark)
+        stable = df.orderBy(*order).checkpoint(eager=True)
+    else:
+        path = fresh_dir(spark, "surrogate-key")
+        df.write.mode("overwrite").parquet(path)
+        stable = spark.read.parquet(path)
     tagged = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
     )
