@@ -41,16 +41,12 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     )
     numbered = raw.join(offsets, ["_file", "_block"])
     return numbered.select(
-        F.regexp_replace(F.col("_file"), r"^.*?" + _escape(base), "").alias("path"),
+        F.regexp_replace(F.col("_file"), r"^.*?\Q" + base.replace("file://", "") + r"\E", "").alias("path"),
         (F.col("_before") + F.col("_pos") - F.col("_first_pos") + F.lit(1)).cast("int").alias("line_no"),
         "body",
     )
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text.replace("file://", ""))
-
-
 def under(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of files whose path starts with ``prefix`` (pushed to the scan as a prefix filter)."""
     return lines.where(F.col("path").startswith(prefix))
