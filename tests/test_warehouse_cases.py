@@ -28,6 +28,7 @@ def _ms(text: str) -> int:
     return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
+# Rows built by the helpers below are made up for the tests (names, agents, songs).
 def _event(user, level, song, artist, ts, session=1, item=0, page="NextSong", first="Ann", day="2021-03-01", line=1):
     return (artist, "Logged In", first, "F", item, "Lee", 200.0, level, "Town", "PUT", page, 1.0,
             session, song, 200, ts, "agent", user, f"log_data/2021/03/{day}-events.json", line)
