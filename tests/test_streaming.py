@@ -86,3 +86,22 @@ def test_step_trainer_stream_matches_batch_zone(spark, sf):
     out = zones.stream_step_trainer_trusted(spark, folder, curated, max_files_per_trigger=1)
     expected = lake.step_trainer_trusted(steps, curated)
     assert_same_bag(out, expected.columns, rows(expected))
+
+
+def test_session_item_stream_keeps_newer_row_when_older_arrives_later(spark, sf):
+    events = read_parquet_table(spark, sf, "listen_events")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/late"
+    template = events.where(F.col("artist").isNotNull()).limit(1)
+    newer = template.select(
+        *[F.lit("newer").alias(c) if c == "artist" else F.lit("log_data/2021-03-20.json").alias(c) if c == "log_file"
+          else F.col(c) for c in events.columns]
+    )
+    older = template.select(
+        *[F.lit("older").alias(c) if c == "artist" else F.lit("log_data/2021-03-02.json").alias(c) if c == "log_file"
+          else F.col(c) for c in events.columns]
+    )
+    newer.write.mode("append").parquet(folder)
+    zones.stream_session_item_history(spark, folder, max_files_per_trigger=1)
+    older.write.mode("append").parquet(folder)
+    out = zones.stream_session_item_history(spark, folder, max_files_per_trigger=1)
+    assert [r["artist"] for r in out.collect()] == ["newer"]

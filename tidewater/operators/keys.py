@@ -41,7 +41,8 @@ def upsert_by_key(
     ``batch_wins`` every batch row outranks every current row (the current table
     need not carry the order columns); otherwise only ``order`` decides, so a late
     batch row older than the stored one loses. Replaying the same batch gives the
-    same table. Rows with a null key are rejected (left out). Returns the key and
+    same table. Rows with a null key are rejected (left out). Returns the key, the
+    order columns (so the result can be the ``current`` of a later merge) and the
     value columns of ``current`` (or of ``batch`` when there is no current table).
     """
     values = [c for c in batch.columns if c not in key and c not in order]
@@ -60,7 +61,7 @@ def upsert_by_key(
     ranking = [F.col(o) for o in order]
     if batch_wins:
         ranking.insert(0, F.col("_batch"))
-    return _pick(keyed, key, ranking, values, largest=True)
+    return _pick(keyed, key, ranking, [*order, *values], largest=True)
 
 
 def _all_not_null(cols: Sequence[str]) -> Column:
