@@ -32,7 +32,8 @@ def test_later_row_wins_and_replay_changes_nothing(spark):
 def test_batch_outranks_current_unless_order_decides(spark):
     current = spark.createDataFrame([(1, "kept", "f2", 9)], "k long, v string, log_file string, line_no int")
     batch = spark.createDataFrame([(1, "older", "f1", 1)], "k long, v string, log_file string, line_no int")
-    assert rows(upsert_by_key(current.select("k", "v"), batch, ["k"], ["log_file", "line_no"])) == [(1, "older")]
+    merged = upsert_by_key(current.select("k", "v"), batch, ["k"], ["log_file", "line_no"])
+    assert rows(merged) == [(1, "f1", 1, "older")]
     kept = upsert_by_key(current, batch, ["k"], ["log_file", "line_no"], batch_wins=False)
     assert rows(kept.select("k", "v")) == [(1, "kept")]
 
