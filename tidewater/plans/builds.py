@@ -126,8 +126,11 @@ def warehouse_star(
 
     staged_events = store("staging_events", events, style="even")
     staged_songs = store("staging_songs", songs, style="even")
-    fact = guard_not_null(warehouse.fact_songplays(staged_events, staged_songs), ["start_time", "user_id"], "songplays")
-    store("songplays", fact, style="key", key="start_time", sort_by=["start_time"])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fact = guard_not_null(
+        warehouse.fact_songplays(staged_events, staged_songs, spread=buckets), ["start_time", "user_id"], "songplays"
+    )
+    store("songplays", fact, style="key", key="start_time", sort_by=["start_time"], buckets=buckets, prepartitioned=True)
     store("users", warehouse.dim_users(staged_events), style="all", sort_by=["user_id"])
     store("songs", warehouse.dim_songs(staged_songs), style="all", sort_by=["song_id"])
     store("artists", warehouse.dim_artists(staged_songs), style="all", sort_by=["artist_id"])

@@ -63,9 +63,11 @@ def _steps(spark: SparkSession, root: str) -> DataFrame:
 def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
     """Build the songplays fact, store it bucketed and sorted by start time, return it.
 
-    A null start time or user id fails the write.
+    A null start time or user id fails the write. The shuffle that de-duplicates
+    the plays already groups them by start time, so the bucketed write adds none.
     """
-    fact = warehouse.fact_songplays(_events(spark, root), _songs(spark, root))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fact = warehouse.fact_songplays(_events(spark, root), _songs(spark, root), spread=buckets)
     reset_tables(spark, WAREHOUSE_DB, ["songplays"])
     guarded = guard_not_null(fact, ["start_time", "user_id"], "songplays")
     return write_with_layout(
@@ -76,6 +78,8 @@ def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
         style="key",
         key="start_time",
         sort_by=["start_time"],
+        buckets=buckets,
+        prepartitioned=True,
     )
 
 
@@ -109,12 +113,16 @@ def dim_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    """Build the time dimension and store it bucketed and sorted by start time."""
+    """Build the time dimension and store it bucketed and sorted by start time.
+
+    De-duplicating the seconds already hash-partitions them by start time, so the
+    bucketed write adds no shuffle.
+    """
     time = warehouse.dim_time(_events(spark, root))
     reset_tables(spark, WAREHOUSE_DB, ["time"])
     return write_with_layout(
         time, WAREHOUSE_DB, "time", fresh_dir(spark, "time"), style="key", key="start_time",
-        sort_by=["start_time"],
+        sort_by=["start_time"], prepartitioned=True,
     )
 
 

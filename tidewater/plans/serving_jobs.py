@@ -24,12 +24,17 @@ def consolidate_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_item_history(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the session-item table, bucketed and sorted by (session, item)."""
+    """Build and store the session-item table, bucketed and sorted by (session, item).
+
+    The upsert aggregate already hash-partitions rows by (session, item), the
+    bucket key, so the write adds no shuffle and a full-key lookup reads one bucket.
+    """
     table = serving.session_item_history(_rows(spark, root))
     reset_tables(spark, SERVING_DB, ["session_item_history"])
     return write_with_layout(
         table, SERVING_DB, "session_item_history", fresh_dir(spark, "session_item_history"),
-        style="key", key="sessionId", sort_by=["sessionId", "itemInSession"],
+        style="key", key=["sessionId", "itemInSession"], sort_by=["sessionId", "itemInSession"],
+        prepartitioned=True,
     )
 
 

@@ -60,12 +60,15 @@ def songplay_matches(events: DataFrame, songs: DataFrame, guards: bool = True) -
     return songplay_tuple(joined)
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame, spread: int | None = None) -> DataFrame:
     """Distinct songplay tuples of guarded matches (the fact without its id).
 
     Because the result is distinct over the tuple, the catalog side is reduced to
     distinct (title, artist name, song id, artist id) before the join: repeated
-    catalog files cannot change the result, only inflate the join.
+    catalog files cannot change the result, only inflate the join. With ``spread``
+    the tuples are hash-partitioned on ``start_time`` into that many partitions
+    before de-duplication; equal tuples share a start time, so that one shuffle
+    serves both the de-duplication and a table bucketed by start time.
     """
     plays = song_plays(events).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     cat = (
@@ -76,12 +79,20 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     joined = plays.join(
         cat, (plays["song"] == cat["title"]) & (plays["artist"] == cat["artist_name"]), "inner"
     )
-    return songplay_tuple(joined).distinct()
+    tuples = songplay_tuple(joined)
+    if spread:
+        tuples = tuples.repartition(spread, "start_time")
+    return tuples.distinct()
 
 
-def fact_songplays(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame:
-    """The songplays fact: distinct guarded play tuples with ``songplay_id`` from ``start``."""
-    return with_surrogate_key(songplay_rows(events, songs), "songplay_id", start=start).select(
+def fact_songplays(
+    events: DataFrame, songs: DataFrame, start: int = 0, spread: int | None = None
+) -> DataFrame:
+    """The songplays fact: distinct guarded play tuples with ``songplay_id`` from ``start``.
+
+    ``spread`` lays the rows out hash-partitioned by start time (see ``songplay_rows``).
+    """
+    return with_surrogate_key(songplay_rows(events, songs, spread), "songplay_id", start=start).select(
         "songplay_id", *SONGPLAY_TUPLE
     )
 

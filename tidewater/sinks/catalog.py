@@ -61,6 +61,7 @@ def write_with_layout(
     sort_by: Sequence[str] = (),
     buckets: int | None = None,
     mode: str = "overwrite",
+    prepartitioned: bool = False,
 ) -> DataFrame:
     """Store ``df`` as a catalog table spread by key, replicated or evenly, sorted within files.
 
@@ -84,9 +85,9 @@ def write_with_layout(
         if key is None:
             raise ValueError("style='key' needs a key column")
         keys = [key] if isinstance(key, str) else list(key)
+        laid = df if prepartitioned else df.repartition(n, *keys)
         writer = (
-            df.repartition(n, *keys)
-            .write.mode(mode)
+            laid.write.mode(mode)
             .bucketBy(n, *keys)
             .sortBy(*(sort_by or keys))
         )
