@@ -56,13 +56,13 @@ def key_inventory(lines: DataFrame, folder_depth: int = 2) -> DataFrame:
     are not JSON objects are left out.
     """
     folder = F.array_join(F.slice(F.split(F.col("path"), "/"), 1, folder_depth), "/")
-    objects = lines.where(
-        F.try_parse_json(F.col("body")).isNotNull() & F.col("body").rlike(r"^\s*\{")
-    ).select(
+    parsed = lines.select(
         folder.alias("folder"),
+        F.col("body"),
         F.from_json("body", "map<string,variant>").alias("_v"),
         F.from_json("body", "map<string,string>").alias("_s"),
     )
+    objects = parsed.where(F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{"))
     entries = objects.select("folder", "_s", F.explode("_v").alias("json_key", "_value"))
     kinds = entries.select(
         "folder", "json_key", _kind(F.col("_value"), F.try_element_at(F.col("_s"), F.col("json_key"))).alias("kind")
