@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import ensure_checkpoint_dir, fresh_dir
@@ -22,18 +22,13 @@ from tidewater.session import ensure_checkpoint_dir, fresh_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def with_surrogate_key(
+def with_surrogate_key_counted(
     df: DataFrame,
     name: str,
     start: int = 0,
     order: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``name`` holding each value ``start`` .. ``start + n - 1`` exactly once.
-
-    With ``order`` the ids follow that ordering (a range-partitioned sort first);
-    without it, which row gets which id is open. An append passes the current
-    maximum id plus one as ``start``.
-    """
+) -> tuple[DataFrame, int]:
+    """``with_surrogate_key`` that also returns how many ids it handed out."""
     spark = df.sparkSession
     if order:
         # Ordered ids need the sorted partitions back in their original order, which a
@@ -47,10 +42,27 @@ def with_surrogate_key(
     tagged = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
     )
-    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ids = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.lit(int(start)) + F.col("_offset") + F.col("_row")).cast("long")
-    )
-    return ids.select(name, *df.columns)
+    counts = sorted(tuple(r) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    offsets, running = [], int(start)
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    table = spark.createDataFrame(offsets, "_pid int, _offset long")
+    ids = tagged.join(F.broadcast(table), "_pid").withColumn(name, (F.col("_offset") + F.col("_row")).cast("long"))
+    return ids.select(name, *df.columns), running - int(start)
+
+
+def with_surrogate_key(
+    df: DataFrame,
+    name: str,
+    start: int = 0,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name`` holding each value ``start`` .. ``start + n - 1`` exactly once.
+
+    With ``order`` the ids follow that ordering (a range-partitioned sort first);
+    without it, which row gets which id is open. An append passes the current
+    maximum id plus one as ``start``. Only one count per partition reaches the
+    driver; the offsets it derives are broadcast back.
+    """
+    return with_surrogate_key_counted(df, name, start, order)[0]

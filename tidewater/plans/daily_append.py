@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ids import with_surrogate_key
+from tidewater.operators.ids import with_surrogate_key_counted
 from tidewater.plans import warehouse
 from tidewater.schemas import SONGPLAY_TUPLE, SONGPLAYS_DDL, struct
 from tidewater.session import fresh_dir
@@ -33,31 +33,40 @@ def _same_tuple(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def new_songplays(fact: DataFrame, rows: DataFrame) -> DataFrame:
+def new_songplays(fact: DataFrame, rows: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """Songplay tuples of ``rows`` (already distinct) that ``fact`` does not hold yet.
 
-    Only fact rows inside the batch's start-time range can match, so the anti-join
-    reads that slice of the (start-time sorted) fact rather than all of it.
+    Only fact rows inside the batch's start-time range (``bounds``, computed here
+    when not given) can match, so the anti-join reads that slice of the fact rather
+    than all of it.
     """
-    bounds = rows.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None:
+        bounds = tuple(rows.agg(F.min("start_time"), F.max("start_time")).first())
+    if bounds[0] is None:
         return rows.limit(0)
-    existing = fact.where(F.col("start_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    existing = fact.where(F.col("start_time").between(F.lit(bounds[0]), F.lit(bounds[1])))
     existing = existing.select(*SONGPLAY_TUPLE)
     return rows.join(existing, _same_tuple(rows, existing), "left_anti")
 
 
-def append_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
+def append_rows(
+    spark: SparkSession, name: str, rows: DataFrame, bounds: tuple | None = None, start: int | None = None
+) -> int:
     """Append the new tuples of ``rows`` to the fact ``name`` with ids after its current maximum.
 
-    A null start time or user id fails the append before anything is written.
+    ``start`` is the next free id when the caller already knows it. A null start
+    time or user id fails the append before anything is written. Returns the
+    next free id.
     """
     fact = spark.table(name)
-    fresh = new_songplays(fact, rows)
-    top = fact.agg(F.max("songplay_id").alias("m")).first()["m"]
-    start = 0 if top is None else int(top) + 1
-    with_ids = with_surrogate_key(fresh, "songplay_id", start=start).select("songplay_id", *SONGPLAY_TUPLE)
-    guard_not_null(with_ids, ["start_time", "user_id"], name).write.insertInto(name)
+    fresh = new_songplays(fact, rows, bounds)
+    if start is None:
+        top = fact.agg(F.max("songplay_id").alias("m")).first()["m"]
+        start = 0 if top is None else int(top) + 1
+    with_ids, added = with_surrogate_key_counted(fresh, "songplay_id", start=start)
+    guarded = guard_not_null(with_ids.select("songplay_id", *SONGPLAY_TUPLE), ["start_time", "user_id"], name)
+    guarded.write.insertInto(name)
+    return start + added
 
 
 def append_songplays(
@@ -92,10 +101,11 @@ def songplays_by_day(
     empty = spark.createDataFrame([], struct(SONGPLAYS_DDL))
     write_with_layout(empty, database, table, fresh_dir(spark, table), style="even", buckets=1)
     staged = songplay_rows_by_day(events, songs).checkpoint(eager=True)
-    days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
-    for day in days:
+    days = staged.groupBy("day").agg(F.min("start_time"), F.max("start_time")).orderBy("day").collect()
+    next_id = 0
+    for day, lo, hi in days:
         batch = staged.where(F.col("day") == F.lit(day)).select(*SONGPLAY_TUPLE).distinct()
-        append_rows(spark, f"{database}.{table}", batch)
+        next_id = append_rows(spark, f"{database}.{table}", batch, (lo, hi), next_id)
     return spark.table(f"{database}.{table}")
 
 
