@@ -82,21 +82,39 @@ def machine_learning_curated(
     ).select(*TRAINING_COLUMNS)
 
 
-def connected_row_count(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
+def connected_row_count(
+    customers: DataFrame, readings: DataFrame, steps: DataFrame, spread: int | None = None
+) -> DataFrame:
     """Number of (consenting customer, reading, step reading) triples that connect.
 
     A reading connects through ``user = email``, a step reading through the
     customer's serial number and ``sensorreadingtime = timestamp``. Every repeated
     row counts. Each input is first collapsed to a count per join key, so the joins
     carry multiplicities instead of rows and the answer is a sum of products.
+
+    Both sensor tables are hash-partitioned on their reading time (into ``spread``
+    partitions, by default the session's shuffle partition count) before they are
+    counted: that one shuffle per table serves both the per-key counts and the
+    time join, which then needs no shuffle of its own.
     """
+    n = spread or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     c = (
         customer_trusted(customers)
         .groupBy("email", "serialnumber")
         .agg(F.count(F.lit(1)).alias("nc"))
     )
-    a = readings.groupBy("user", "timestamp").agg(F.count(F.lit(1)).alias("na"))
-    s = steps.groupBy("serialnumber", "sensorreadingtime").agg(F.count(F.lit(1)).alias("ns"))
+    a = (
+        readings.where(F.col("timestamp").isNotNull())
+        .repartition(n, "timestamp")
+        .groupBy("user", "timestamp")
+        .agg(F.count(F.lit(1)).alias("na"))
+    )
+    s = (
+        steps.where(F.col("sensorreadingtime").isNotNull())
+        .repartition(n, "sensorreadingtime")
+        .groupBy("serialnumber", "sensorreadingtime")
+        .agg(F.count(F.lit(1)).alias("ns"))
+    )
     at_same_time = a.join(s, F.col("timestamp") == F.col("sensorreadingtime"))
     connected = at_same_time.join(
         c, (F.col("user") == F.col("email")) & (s["serialnumber"] == c["serialnumber"])
