@@ -13,10 +13,11 @@ def _col(c: Column | str) -> Column:
 def coerce(text: Column | str, data_type: str) -> Column:
     """Text to ``data_type``: an empty string gives null, an unparsable value gives null.
 
-    Whole-number types go through ``decimal(38,0)`` so that text such as
+    Whole-number types are read as a decimal first, so that text such as
     ``1.61456E+12`` (scientific notation written by spreadsheet tools) still becomes
-    an integer; a value with a real fraction stays null. Callers tell a missing
-    value from a rejected one by comparing the input with the result.
+    an integer, while a value with a non-zero fraction or out of the type's range
+    stays null. Callers tell a missing value from a rejected one by comparing the
+    input with the result.
     """
     c = F.nullif(_col(text), F.lit(""))
     if data_type in ("int", "bigint", "smallint", "tinyint"):
