@@ -69,3 +69,16 @@ def test_latest_per_key_picks_latest_then_smallest_serial(spark):
     assert sorted((r["email"], r["serialnumber"]) for r in latest.collect()) == [("a@x.test", "S1"), ("b@x.test", "S6")]
     earliest = latest_per_key(customers, "email", "registrationdate", descending=False, tie_break=["serialnumber"])
     assert sorted((r["email"], r["serialnumber"]) for r in earliest.collect()) == [("a@x.test", "S9"), ("b@x.test", "S6")]
+
+
+def test_lake_build_reruns_overwrite_and_log_rule_outcomes(spark, sf):
+    from tidewater.plans.lake_build import lake_zones_build
+
+    first = {r["table_name"]: r["row_count"] for r in lake_zones_build(spark, sf).collect()}
+    log_before = spark.table("lake.zone_checks").count()
+    second = {r["table_name"]: r["row_count"] for r in lake_zones_build(spark, sf).collect()}
+    assert first == second
+    assert spark.table("lake.zone_checks").count() == log_before + 5
+    assert spark.table("lake.machine_learning_curated").columns == [
+        "sensorreadingtime", "serialnumber", "distancefromobject", "timestamp", "x", "y", "z"
+    ]
