@@ -145,3 +145,39 @@ def test_ordered_surrogate_keys_follow_the_order(spark):
     df = spark.range(0, 5000).selectExpr("(id * 7919) % 5000 AS k").repartition(7)
     got = with_surrogate_key(df, "sid", start=10, order=["k"]).collect()
     assert sorted((r["sid"], r["k"]) for r in got) == [(10 + i, i) for i in range(5000)]
+
+
+def test_dimensions_keep_whole_row_variants_and_drop_null_ids(spark):
+    t = _ms("2021-03-03 12:00:00")
+    events = spark.createDataFrame(
+        [
+            _event(5, "free", "A", "X", t),
+            _event(5, "paid", "A", "X", t + 1000, line=2),
+            _event(None, "free", None, None, t, page="Home", line=3),
+            _event(6, "free", None, None, t, page="Home", line=4),
+        ],
+        EVENT_DDL,
+    )
+    users = sorted(rows(warehouse.dim_users(events)))
+    assert users == [(5, "Ann", "Lee", "F", "free"), (5, "Ann", "Lee", "F", "paid"), (6, "Ann", "Lee", "F", "free")]
+    assert sorted(rows(warehouse.dim_users(events, plays_only=True))) == users[:2]
+    songs = spark.createDataFrame(
+        [_song("S1", "T", "A1", "X", location=""), _song("S1", "T", "A1", "X", location="", dup=1),
+         _song(None, "T", "A2", "Y", location=None)],
+        SONG_DDL,
+    )
+    assert len(rows(warehouse.dim_songs(songs))) == 2  # two durations, null id dropped
+    assert sorted(rows(warehouse.dim_artists(songs)), key=str) == sorted(
+        [("A1", "X", "", None, None), ("A2", "Y", None, None, None)], key=str
+    )
+
+
+def test_consolidate_keeps_blank_artists_and_drops_empty_ones(spark):
+    t = _ms("2021-03-03 12:00:00")
+    events = spark.createDataFrame(
+        [_event(1, "free", "s", " ", t), _event(1, "free", "s", "", t, line=2), _event(1, "free", None, None, t, line=3)],
+        EVENT_DDL,
+    )
+    from tidewater.plans import serving
+
+    assert [r["artist"] for r in serving.consolidate_events(events).collect()] == [" "]
