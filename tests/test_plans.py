@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.helpers import rows
 from tidewater.plans import analytics, lake, serving, warehouse
 from tidewater.plans.serving import ARRIVAL
 from tidewater.sources.tables import read_parquet_table
@@ -62,3 +63,22 @@ def test_results_ignore_partition_count(spark, tables):
         ).collect()
     )
     assert base == spread
+
+
+def test_stored_fact_and_time_join_without_a_shuffle(spark, sf):
+    from tidewater.plans import jobs
+
+    fact = jobs.fact_songplays(spark, sf)
+    time = jobs.dim_time(spark, sf)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(time, "start_time").groupBy("hour").count()
+        plan = _plan(joined)
+        before_agg = plan.split("HashAggregate")[-1]
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning(start_time" not in plan, before_agg
+        assert sorted(rows(joined)) == sorted(rows(analytics.plays_by_hour(fact, time)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
