@@ -17,6 +17,7 @@ from tidewater.schemas import struct
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of DataFrames with the same columns, matched by name."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
