@@ -32,7 +32,9 @@ def parse_csv_lines(
     if header:
         data = data.where(F.col("line_no") > F.lit(1))
     parsed = F.from_csv(F.col("body"), _text_schema(columns).simpleString(), CSV_OPTIONS)
-    return data.select(*keep, parsed.alias("_r")).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in columns])
+    # Spreading the parsed record through a generator keeps later filters on its
+    # fields above the parse, so each line is parsed once however it is filtered.
+    return data.select(*keep, F.inline(F.array(parsed)))
 
 
 def read_csv_dir(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:

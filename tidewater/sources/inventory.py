@@ -33,8 +33,8 @@ def source_inventory(lines: DataFrame, depth: int = 2) -> DataFrame:
     )
 
 
-def _kind(value: Column, raw: Column) -> Column:
-    schema = F.schema_of_variant(value)
+def _kind(schema: Column, raw: Column) -> Column:
+    """Value kind from a variant's schema name and the value's JSON text."""
     numeric = schema.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     return (
         F.when(schema == "VOID", "null")
@@ -62,11 +62,19 @@ def key_inventory(lines: DataFrame, folder_depth: int = 2) -> DataFrame:
         F.from_json("body", "map<string,variant>").alias("_v"),
         F.from_json("body", "map<string,string>").alias("_s"),
     )
-    objects = parsed.where(F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{"))
-    entries = objects.select("folder", "_s", F.explode("_v").alias("json_key", "_value"))
-    kinds = entries.select(
-        "folder", "json_key", _kind(F.col("_value"), F.try_element_at(F.col("_s"), F.col("json_key"))).alias("kind")
+    # A line that is not one JSON object parses to null and yields a single row with
+    # a null key, dropped below; an outer explode keeps the optimizer from adding a
+    # filter that would parse every line a second time.
+    entries = parsed.select("folder", "_s", F.explode_outer("_v").alias("json_key", "_value")).where(
+        F.col("json_key").isNotNull()
     )
+    described = entries.select(
+        "folder",
+        "json_key",
+        F.schema_of_variant(F.col("_value")).alias("_schema"),
+        F.try_element_at(F.col("_s"), F.col("json_key")).alias("_text"),
+    )
+    kinds = described.select("folder", "json_key", _kind(F.col("_schema"), F.col("_text")).alias("kind"))
     return kinds.groupBy("folder", "json_key").agg(
         F.count(F.lit(1)).alias("records"),
         F.sort_array(F.collect_set("kind")).alias("kinds"),
