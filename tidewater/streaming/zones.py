@@ -25,11 +25,15 @@ from tidewater.session import shared_dir
 
 VERSION_PREFIX = "v="
 
+# Bumped whenever a stream's transformation or state changes shape, so a changed
+# stream starts from a new checkpoint instead of resuming incompatible state.
+STREAM_LOGIC_VERSION = 1
+
 
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
     """Stable folder of one stream over one source: ``checkpoint`` and ``output`` live below it."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tidewater/streams/{name}-{tag}"
+    return f"{shared_dir(spark)}/tidewater/streams/{name}-v{STREAM_LOGIC_VERSION}-{tag}"
 
 
 def _watch_path(spark: SparkSession, source: str) -> str:
