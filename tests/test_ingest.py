@@ -267,3 +267,22 @@ def test_json_paths_fill_columns_by_position(spark):
         lines.where(F.col("path").startswith("log_data/")), schema, 0, "paths", paths=paths
     )
     assert rows(accepted) == [("x", 7)] and rejects.count() == 0
+
+
+def test_real_folder_readers(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    # Made-up landing files for the test: a daily CSV and one-object-per-file songs.
+    (tmp_path / "event_data").mkdir()
+    (tmp_path / "event_data" / "d1.csv").write_text('a,b\n"x, y",1\n,2\n', encoding="utf-8")
+    (tmp_path / "song_data" / "A").mkdir(parents=True)
+    (tmp_path / "song_data" / "A" / "s1.json").write_text('{"song_id": "S1", "year": 0}\n', encoding="utf-8")
+    (tmp_path / "song_data" / "A" / "s2.json").write_text('{"song_id": "S2", "year": "x"}\n', encoding="utf-8")
+    got = rows(read_csv_dir(spark, str(tmp_path / "event_data"), ["a", "b"]))
+    assert sorted(got, key=str) == sorted([("x, y", "1"), (None, "2")], key=str)
+    schema = T.StructType([T.StructField("song_id", T.StringType()), T.StructField("year", T.IntegerType())])
+    accepted, rejects = json_records.load_json_dir(spark, str(tmp_path / "song_data"), schema, 5, "songs")
+    assert rows(accepted) == [("S1", 0)]
+    assert [(r["path"], r["_reject_column"]) for r in rejects.collect()] == [("A/s2.json", "year")]
+    inferred = json_records.read_json_inferred(spark, str(tmp_path / "song_data"))
+    assert sorted(inferred.columns) == ["song_id", "year"] and inferred.count() == 2
