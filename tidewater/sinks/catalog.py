@@ -69,7 +69,9 @@ def write_with_layout(
       the key can skip the shuffle and min/max statistics prune sorted files;
     * ``all``: a small table written as a few range-sorted files (``buckets``,
       default 4), meant to be broadcast; the upstream work stays parallel;
-    * ``even``: spread round-robin over ``buckets`` files.
+    * ``even``: spread evenly; with ``buckets`` round-robin over that many files,
+      otherwise the input's own (already even, file-split) partitions are kept and
+      no shuffle is added.
 
     With ``mode='overwrite'`` the old catalog entry is dropped first (its files stay
     where they are, since callers write each version to a new ``path``), so a new
@@ -96,7 +98,7 @@ def write_with_layout(
         laid = df.repartitionByRange(files, *sort_by) if sort_by else df.repartition(files)
         writer = (laid.sortWithinPartitions(*sort_by) if sort_by else laid).write.mode(mode)
     elif style == "even":
-        laid = df.repartition(n)
+        laid = df.repartition(buckets) if buckets else df
         writer = (laid.sortWithinPartitions(*sort_by) if sort_by else laid).write.mode(mode)
     else:
         raise ValueError(f"unknown layout style {style!r}")
