@@ -88,28 +88,31 @@ def test_fact_ids_are_a_permutation_and_rows_match_sql(spark, sf):
     assert sorted(rows(fact.select(*SONGPLAY_TUPLE)), key=str) == sorted(expected, key=str)
 
 
-def test_daily_append_equals_fact_and_orders_ids_by_day(spark, sf):
-    appended = daily_append.songplays_daily_append(spark, sf)
-    ids = sorted(r["songplay_id"] for r in appended.select("songplay_id").collect())
+def _first_day_of_tuples(sf):
+    return {
+        r[:8]: r[8]
+        for r in duck_rows(
+            sf,
+            """WITH p AS (SELECT *, make_timestamp((ts // 1000) * 1000000) AS start_time,
+                          regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS day
+                          FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL)
+               SELECT p.start_time, p.userId, p.level, c.song_id, c.artist_id, p.sessionId, p.location,
+                      p.userAgent, min(p.day)
+               FROM p JOIN song_catalog c ON c.title = p.song AND c.artist_name = p.artist
+               WHERE c.song_id IS NOT NULL AND c.artist_id IS NOT NULL
+               GROUP BY ALL""",
+        )[1]
+    }
+
+
+def _assert_ids_follow_days(table, sf):
+    ids = sorted(r["songplay_id"] for r in table.select("songplay_id").collect())
     assert ids == list(range(len(ids)))
     _, expected = duck_rows(sf, warehouse_sql.SONGPLAY_TUPLES_SQL)
-    assert sorted(rows(appended.select(*SONGPLAY_TUPLE)), key=str) == sorted(expected, key=str)
-    # Every id of an earlier log day is below every id of a later one.
-    first_day = duck_rows(
-        sf,
-        """WITH p AS (SELECT *, make_timestamp((ts // 1000) * 1000000) AS start_time,
-                      regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS day
-                      FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL)
-           SELECT p.start_time, p.userId, p.level, c.song_id, c.artist_id, p.sessionId, p.location,
-                  p.userAgent, min(p.day)
-           FROM p JOIN song_catalog c ON c.title = p.song AND c.artist_name = p.artist
-           WHERE c.song_id IS NOT NULL AND c.artist_id IS NOT NULL
-           GROUP BY ALL""",
-    )[1]
-    day_of = {r[:8]: r[8] for r in first_day}
+    assert sorted(rows(table.select(*SONGPLAY_TUPLE)), key=str) == sorted(expected, key=str)
+    day_of = _first_day_of_tuples(sf)
     spans = {}
-    tuples = rows(appended.select("songplay_id", *SONGPLAY_TUPLE))
-    for r in tuples:
+    for r in rows(table.select("songplay_id", *SONGPLAY_TUPLE)):
         d = day_of[r[1:]]
         lo, hi = spans.get(d, (r[0], r[0]))
         spans[d] = (min(lo, r[0]), max(hi, r[0]))
@@ -117,6 +120,18 @@ def test_daily_append_equals_fact_and_orders_ids_by_day(spark, sf):
     assert all(a[1] < b[0] for a, b in zip(ordered, ordered[1:]))
 
 
+def test_daily_append_equals_fact_and_orders_ids_by_day(spark, sf):
+    _assert_ids_follow_days(daily_append.songplays_daily_append(spark, sf), sf)
+
+
+def test_backfill_matches_daily_appends(spark, sf):
+    from tidewater.sources.tables import read_parquet_table
+
+    events = read_parquet_table(spark, sf, "listen_events")
+    songs = read_parquet_table(spark, sf, "song_catalog")
+    _assert_ids_follow_days(daily_append.songplays_backfill(events, songs), sf)
+
+
 def test_dimension_fan_out_counts_under_both_levels(spark):
     plays = spark.createDataFrame(
         [(dt.datetime(2021, 3, 2, 9), 7, "free", "S1", "A1", 1, "x", "y")] * 3,

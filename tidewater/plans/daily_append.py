@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ids import with_surrogate_key_counted
+from tidewater.operators.ids import with_surrogate_key, with_surrogate_key_counted
 from tidewater.plans import warehouse
 from tidewater.schemas import SONGPLAY_TUPLE, SONGPLAYS_DDL, struct
 from tidewater.session import fresh_dir
@@ -114,3 +114,16 @@ def songplays_daily_append(spark: SparkSession, root: str) -> DataFrame:
     return songplays_by_day(
         spark, read_parquet_table(spark, root, "listen_events"), read_parquet_table(spark, root, "song_catalog")
     )
+
+
+def songplays_backfill(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The table the daily appends build, computed in one distributed pass.
+
+    Each tuple belongs to the earliest log day that produces it; ids follow
+    (day, tuple) through a range-partitioned sort, so every id of an earlier day is
+    below every id of a later day, as with day-by-day appends. Use it to rebuild a
+    long history at once instead of replaying one append per day.
+    """
+    first_day = songplay_rows_by_day(events, songs).groupBy(*SONGPLAY_TUPLE).agg(F.min("day").alias("day"))
+    with_ids = with_surrogate_key(first_day, "songplay_id", order=["day", *SONGPLAY_TUPLE])
+    return with_ids.select("songplay_id", *SONGPLAY_TUPLE)
