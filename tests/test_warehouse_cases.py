@@ -196,3 +196,11 @@ def test_consolidate_keeps_blank_artists_and_drops_empty_ones(spark):
     from tidewater.plans import serving
 
     assert [r["artist"] for r in serving.consolidate_events(events).collect()] == [" "]
+
+
+def test_surrogate_keys_on_empty_input(spark):
+    from tidewater.operators.ids import with_surrogate_key_counted
+
+    empty = spark.createDataFrame([], "k long")
+    ids, n = with_surrogate_key_counted(empty, "sid", start=7)
+    assert n == 0 and ids.count() == 0 and ids.columns == ["sid", "k"]
