@@ -82,3 +82,33 @@ def test_stored_fact_and_time_join_without_a_shuffle(spark, sf):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_salted_fact_join_gives_the_same_rows(spark, tables):
+    events, songs = tables["listen_events"], tables["song_catalog"]
+    plain = sorted(rows(warehouse.songplay_rows(events, songs)), key=str)
+    salted = warehouse.songplay_rows(events, songs, salt_buckets=8)
+    assert sorted(rows(salted), key=str) == plain
+    assert "_salt" in _plan(salted)
+
+
+def test_salted_join_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.joins import salted_join
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # One key holds most of the left rows.
+        left = spark.range(0, 20000).select(F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id")).alias("k"), "id")
+        right = spark.createDataFrame([(0, "hot"), (5, "five")], "k2 long, label string")
+        joined = salted_join(left, right, [("k", "k2")], 16)
+        hot = left.where("k = 0").count()
+        assert joined.count() == hot
+        sizes = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert len(sizes) > 2 and max(r["count"] for r in sizes) < hot / 2
+        assert salted_join(left, right, [("k", "k2")], 4, "left_semi").count() == joined.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")

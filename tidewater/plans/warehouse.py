@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import calendar_parts, epoch_ms_to_timestamp, weekday_name, weekday_number
 from tidewater.operators.ids import with_surrogate_key
+from tidewater.operators.joins import salted_join
 from tidewater.schemas import SONGPLAY_TUPLE
 
 PLAY_PAGE = "NextSong"
@@ -60,7 +61,15 @@ def songplay_matches(events: DataFrame, songs: DataFrame, guards: bool = True) -
     return songplay_tuple(joined)
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame, spread: int | None = None) -> DataFrame:
+def _match(plays: DataFrame, cat: DataFrame, salt_buckets: int | None) -> DataFrame:
+    if salt_buckets:
+        return salted_join(plays, cat, [("song", "title"), ("artist", "artist_name")], salt_buckets)
+    return plays.join(cat, (plays["song"] == cat["title"]) & (plays["artist"] == cat["artist_name"]), "inner")
+
+
+def songplay_rows(
+    events: DataFrame, songs: DataFrame, spread: int | None = None, salt_buckets: int | None = None
+) -> DataFrame:
     """Distinct songplay tuples of guarded matches (the fact without its id).
 
     Because the result is distinct over the tuple, the catalog side is reduced to
@@ -68,7 +77,10 @@ def songplay_rows(events: DataFrame, songs: DataFrame, spread: int | None = None
     catalog files cannot change the result, only inflate the join. With ``spread``
     the tuples are hash-partitioned on ``start_time`` into that many partitions
     before de-duplication; equal tuples share a start time, so that one shuffle
-    serves both the de-duplication and a table bucketed by start time.
+    serves both the de-duplication and a table bucketed by start time. With
+    ``salt_buckets`` the play-to-catalog join is salted, so a hit song's plays are
+    spread over that many partitions even where the catalog is too large to
+    broadcast and adaptive skew handling is off.
     """
     plays = song_plays(events).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     cat = (
@@ -76,9 +88,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame, spread: int | None = None
         .select("title", "artist_name", "song_id", "artist_id")
         .distinct()
     )
-    joined = plays.join(
-        cat, (plays["song"] == cat["title"]) & (plays["artist"] == cat["artist_name"]), "inner"
-    )
+    joined = _match(plays, cat, salt_buckets)
     tuples = songplay_tuple(joined)
     if spread:
         tuples = tuples.repartition(spread, "start_time")
