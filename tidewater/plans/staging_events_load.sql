@@ -3,7 +3,7 @@
 WITH objects AS (
   SELECT body FROM landing_files
   WHERE path LIKE 'log_data/%' AND trim(body) <> ''
-    AND json_valid(body) AND json_type(body) = 'OBJECT')
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 SELECT
        json_extract_string(body, '$.artist') AS artist,
        json_extract_string(body, '$.auth') AS auth,
