@@ -32,12 +32,7 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to its text."""
-    docs = read_documents(spark, root).select(
-        "doc_id", "text", F.xxhash64(pieces.blanks_restored(F.col("text"))).alias("text_hash")
-    )
-    decoded = pieces.decode(pieces.encode(docs, extra=["text_hash"]))
-    same = F.xxhash64("decoded") == F.col("text_hash")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("restored"), "token_ids")
+    return pieces.round_trip(read_documents(spark, root))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -153,13 +153,15 @@ def classify(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    quantile: float = 0.999,
+    quantile: float = 0.99,
+    tolerance: float = 1.5,
 ) -> DataFrame:
     """Keep documents that a model of the trusted ones predicts well enough.
 
     ``trusted`` holds the ids of documents known to be good. Returns the id, the
-    language, ``perplexity``, ``threshold`` (the ``quantile`` of the trusted documents of
-    the language, or of all trusted ones where a language has none) and ``kept``.
+    language, ``perplexity``, ``threshold`` and ``kept``. The threshold is ``tolerance`` times
+    the ``quantile`` of the trusted documents of the language (of all trusted ones where a
+    language has none); the tolerance makes up for the model having seen their texts.
 
     One row per input row; null and empty texts have no perplexity and are not kept; a
     null language is a language of its own; a null id is never trusted. With no trusted
@@ -174,6 +176,6 @@ def classify(
     overall = known.agg(limit).first()[0]
     limits = known.groupBy(F.col(lang_col).alias("_lang")).agg(limit.alias("threshold"))
     joined = scored.join(F.broadcast(limits), scored[lang_col].eqNullSafe(limits["_lang"]), "left")  # a row per language
-    threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
+    threshold = tolerance * F.coalesce("threshold", F.lit(overall).cast("double"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return joined.select(id_col, lang_col, "perplexity", threshold.alias("threshold"), kept.alias("kept"))

@@ -291,6 +291,18 @@ def decode(encoded: DataFrame, ids_col: str = "token_ids", model_file: str | Non
     return source.mapInArrow(run, schema)
 
 
+def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode documents and decode them again.
+
+    Returns the id, ``n_tokens``, ``restored`` (whether decoding gave the text back) and
+    ``token_ids``. See ``encode`` for odd rows; a null text restores as the empty one.
+    """
+    rows = docs.select(id_col, text_col, F.xxhash64(blanks_restored(F.col(text_col))).alias("_hash"))
+    decoded = decode(encode(rows, id_col, text_col, extra=["_hash"]))
+    restored = F.xxhash64("decoded") == F.col("_hash")
+    return decoded.select(id_col, F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")
+
+
 def blanks_restored(text: Column) -> Column:
     """What decoding gives for an encoded text."""
     return F.replace(F.coalesce(text, F.lit("")), F.lit(BLANK), F.lit(" "))

@@ -90,7 +90,7 @@ RULES = (
     Rule("symbols", lambda text, words: 10 * symbol_count(text) > F.size(words)),
     Rule("capitals", lambda text, words: 2 * (F.size(F.split(text, r"\p{Lu}")) - 1) > word_chars(words)),
     Rule("duplicate lines", lambda text, words: 2 * duplicate_lines(text) > F.size(lines_with_words(text))),
-    Rule("word length", lambda text, words: ~(word_chars(words) / F.size(words)).between(3, 12)),
+    Rule("word length", lambda text, words: ~word_chars(words).between(3 * F.size(words), 12 * F.size(words))),
 )
 
 

@@ -84,7 +84,12 @@ def _package_archive(application: str) -> str:
     return shutil.make_archive(f"{tempfile.mkdtemp(prefix='run-')}/{root.name}", "zip", root.parent, root.name)
 
 
-def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
-    """Scan a text table, after sending this package to the executors, whose tasks import it."""
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python tasks import it."""
     spark.sparkContext.addPyFile(_package_archive(spark.sparkContext.applicationId))
-    return read_parquet_table(spark, root, name)
+
+
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Scan ``documents`` for operators that may run Python on the executors."""
+    send_package(spark)
+    return read_parquet_table(spark, root, "documents")
