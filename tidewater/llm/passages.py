@@ -6,7 +6,8 @@ work has three steps:
 1. *Narrow down.* Of the 8-word phrases in a window, the one with the smallest hash is
    its anchor. Equal windows have equal anchors, and few phrases are anchors. Anchors seen
    twice are noted in a bitmap of fixed size; only windows with such an anchor go on.
-2. *Confirm.* The remaining windows are counted by hash; those seen twice recur.
+2. *Confirm.* The remaining windows are counted by a 64-bit hash; those seen twice recur.
+   Runs of windows that are copied as a whole are counted as one.
 3. *Locate.* Documents are dealt out with the places that need covering. Each block of
    documents forms a shard: the recurring phrases are compiled into an Aho-Corasick
    automaton over words, and all documents of the block stream through it. A shard
@@ -133,11 +134,14 @@ def recurring_anchors(texts: DataFrame, window: int, phrase: int) -> np.ndarray:
     return bitmap
 
 
-def candidate_windows(texts: DataFrame, window: int, phrase: int) -> DataFrame:
-    """Windows whose anchor may recur: a 128-bit hash (h1, h2), and the document and place they start at."""
+def candidate_runs(texts: DataFrame, window: int, phrase: int) -> DataFrame:
+    """Runs of consecutive windows with one anchor that may recur.
+
+    Gives the document, the ``start`` of the first window and the ``hashes`` of all of them.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(recurring_anchors(texts, window, phrase))
     mask = np.uint64((1 << BITMAP_BITS) - 1)
-    schema = StructType([texts.schema["id"], *StructType.fromDDL("text_hash int, start int, h1 long, h2 long").fields])
+    schema = StructType([texts.schema["id"], *StructType.fromDDL("text_hash int, start int, hashes array<long>").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
@@ -147,12 +151,16 @@ def candidate_windows(texts: DataFrame, window: int, phrase: int) -> DataFrame:
                 slot = least & mask
                 hit = inside & (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 at = np.flatnonzero(hit)
-                part = np.searchsorted(ends, at, side="right")
-                start = at - np.concatenate([[0], ends])[part] + firsts[part]
+                new = np.ones(len(at), bool)
+                new[1:] = (np.diff(at) > 1) | (least[at[1:]] != least[at[:-1]])
+                begin = np.flatnonzero(new)
+                part = np.searchsorted(ends, at[begin], side="right")
+                start = at[begin] - np.concatenate([[0], ends])[part] + firsts[part]
                 row = pa.array(rows[part])
-                hashes = [pa.array(rolling(words, window, b)[at].view(np.int64)) for b in BASES]
+                offsets = pa.array(np.append(begin, len(at)).astype(np.int32))
+                hashes = pa.ListArray.from_arrays(offsets, pa.array(rolling(words, window, BASES[1])[at].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32)), *hashes],
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32)), hashes],
                     names=schema.fieldNames(),
                 )
 
@@ -160,11 +168,37 @@ def candidate_windows(texts: DataFrame, window: int, phrase: int) -> DataFrame:
 
 
 def recurring_places(texts: DataFrame, window: int, phrase: int) -> DataFrame:
-    """The places (id, text_hash, ``starts``) at which windows start that also start elsewhere."""
-    windows = staged(candidate_windows(texts, window, phrase), "windows")
-    confirmed = windows.groupBy("h1", "h2").count().where("count > 1").drop("count")
-    places = windows.join(confirmed, ["h1", "h2"]).groupBy("id", "text_hash")
-    return places.agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    """The places (id, text_hash, ``starts``) at which windows start that also start elsewhere.
+
+    ``starts`` lists (start, n) for ``n`` windows in a row. A copied passage mostly
+    consists of whole runs that recur, which are settled together. Windows of the other
+    runs are counted one by one, along with those of one copy of each recurring run.
+    """
+    runs = staged(candidate_runs(texts, window, phrase), "window-runs")
+    size = F.size("hashes")
+    content = F.xxhash64("hashes")
+    place = F.struct("id", "text_hash", "start")
+    repeated = staged(
+        runs.groupBy(content.alias("content")).agg(F.count("*").alias("copies"), F.min(place).alias("one"))
+        .where("copies > 1").select("content", "one"),
+        "recurring-runs",
+    )
+    marked = runs.withColumn("content", content).join(repeated, "content", "left")
+    whole = marked.where("one is not null").select("id", "text_hash", F.struct("start", size.alias("n")).alias("windows"))
+    single = marked.where(F.col("one").isNull() | F.col("one").eqNullSafe(place)).select(
+        "id", "text_hash", "start", F.col("one").isNull().alias("open"), F.posexplode("hashes").alias("offset", "hash")
+    )
+    confirmed = single.groupBy("hash").count().where("count > 1").select("hash")
+    windows = F.struct((F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n")).alias("windows")
+    alone = single.where("open").join(confirmed, "hash").select("id", "text_hash", windows)
+    return whole.unionByName(alone).groupBy("id", "text_hash").agg(F.collect_set("windows").alias("starts"))
+
+
+def window_starts(listed: pa.ListScalar) -> np.ndarray:
+    """The sorted starts of all windows in a list of (start, n)."""
+    start, n = (listed.values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.sort(np.repeat(start, n) + within)
 
 
 def as_letters(words: list[bytes], codes: defaultdict) -> str:
@@ -257,7 +291,7 @@ def remove_recurring(
             for i, text, starts in zip(*batch.columns):
                 words = (text.as_py() or b"").split()
                 ids.append(i.as_py())
-                block.append((words, starts.values.to_numpy().astype(np.int64) if starts.is_valid else none))
+                block.append((words, window_starts(starts) if starts.is_valid else none))
                 size += len(words)
                 if size >= BLOCK_WORDS:
                     yield removed(ids, block, batch.column(0).type)
