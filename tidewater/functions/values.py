@@ -10,6 +10,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A decimal number as JSON and spreadsheets write it; excludes ``NaN``, hexadecimal and type suffixes.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def coerce(text: Column | str, data_type: str) -> Column:
     """Text to ``data_type``: an empty string gives null, an unparsable value gives null.
 
@@ -20,8 +24,10 @@ def coerce(text: Column | str, data_type: str) -> Column:
     input with the result.
     """
     c = F.nullif(_col(text), F.lit(""))
+    if data_type in ("double", "float"):
+        return F.when(c.rlike(NUMBER), c).try_cast(data_type)
     if data_type in ("int", "bigint", "smallint", "tinyint"):
-        as_decimal = c.try_cast("decimal(38,10)")
+        as_decimal = F.when(c.rlike(NUMBER), c).try_cast("decimal(38,18)")
         whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.cast("decimal(38,0)"))
         return whole.try_cast(data_type)
     return c.try_cast(data_type)
@@ -30,12 +36,15 @@ def coerce(text: Column | str, data_type: str) -> Column:
 def rounded_ratio(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half-up to ``scale`` places, computed exactly.
 
-    Dividing as decimals keeps 201 / 200 at 1.005 so that it rounds to 1.01; a zero
-    denominator gives null.
+    Only whole numbers are divided, without a remainder, so nothing is rounded twice:
+    201 / 200 gives 1.01 and 1004999999 / 1000000000 gives 1.0. A half rounds away from
+    zero; a zero denominator gives null.
     """
-    n = _col(numerator).cast("decimal(38,0)")
-    d = _col(denominator).cast("decimal(38,0)")
-    return F.round(F.try_divide(n, d), scale).cast("double")
+    n, d = (_col(c).cast("decimal(19,0)") for c in (numerator, denominator))
+    top = F.abs(n) * F.lit(2 * 10**scale).cast("decimal(12,0)") + F.abs(d)
+    bottom = F.nullif(F.abs(d) * F.lit(2).cast("decimal(1,0)"), F.lit(0).cast("decimal(1,0)"))
+    steps = ((top - top % bottom) / bottom).cast("double")
+    return F.signum(n.cast("double")) * F.signum(d.cast("double")) * steps / F.lit(10.0**scale)
 
 
 def json_path(variant: Column | str, field: str, data_type: str = "string") -> Column:

@@ -30,18 +30,17 @@ def with_surrogate_key_counted(
 ) -> tuple[DataFrame, int]:
     """``with_surrogate_key`` that also returns how many ids it handed out."""
     spark = df.sparkSession
+    # Both numbers are stored with the rows: a later scan may cut the files differently.
+    placed = lambda rows: rows.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
+    )
     if order:
-        # Ordered ids need the sorted partitions back in their original order, which a
-        # reliable checkpoint keeps (a file scan may pack files in another order).
         ensure_checkpoint_dir(spark)
-        stable = df.orderBy(*order).checkpoint(eager=True)
+        tagged = placed(df.orderBy(*order)).checkpoint(eager=True)
     else:
         path = fresh_dir(spark, "surrogate-key")
-        df.write.mode("overwrite").parquet(path)
-        stable = spark.read.parquet(path)
-    tagged = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
-    )
+        placed(df).write.mode("overwrite").parquet(path)
+        tagged = spark.read.parquet(path)
     counts = sorted(tuple(r) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1))).collect())
     offsets, running = [], int(start)
     for pid, n in counts:

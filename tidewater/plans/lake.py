@@ -5,9 +5,8 @@ and readings taken before the consent date are kept. Emails and serial numbers
 are compared exactly (case and trailing blanks matter).
 
 The semi-joins run against distinct keys (emails, serials), which Spark reduces
-map-side; whether the key side is broadcast or shuffled is left to adaptive
-execution, which measures its size at run time and splits a skewed key (such as a
-shared demo account) when it has to shuffle.
+map-side. They are salted, so that the rows of a busy key (such as a shared demo
+account) are spread over several tasks where the keys are not broadcast.
 """
 
 from __future__ import annotations
@@ -15,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import salted_join
 from tidewater.operators.keys import latest_per_key
 from tidewater.schemas import CUSTOMER_COLUMNS, TRAINING_COLUMNS
 
 CONSENT = "sharewithresearchasofdate"
+#: Parts over which the rows of one account or device are spread in a join.
+SALTS = 16
 
 
 def customer_trusted(customers: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def customer_trusted(customers: DataFrame) -> DataFrame:
 def accelerometer_trusted(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Distinct readings whose ``user`` is the email of at least one trusted customer."""
     emails = trusted.select(F.col("email").alias("user")).where(F.col("user").isNotNull()).distinct()
-    return readings.join(emails, "user", "left_semi").distinct()
+    return salted_join(readings, emails, [("user", "user")], SALTS, "left_semi").distinct()
 
 
 def customers_curated(trusted: DataFrame, readings: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def step_trainer_trusted(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """Distinct device readings of serial numbers owned by curated customers."""
     serials = curated.select("serialnumber").where(F.col("serialnumber").isNotNull()).distinct()
     return (
-        steps.join(serials, "serialnumber", "left_semi")
+        salted_join(steps, serials, [("serialnumber", "serialnumber")], SALTS, "left_semi")
         .select("sensorreadingtime", "serialnumber", "distancefromobject")
         .distinct()
     )
@@ -59,12 +61,13 @@ def machine_learning_curated(
     millisecond pairs too; ``same_owner=True`` also requires the customer row's
     serial number to equal the step row's.
 
-    The time join runs first on the (evenly spread) reading time. The customer side
-    is reduced to a count of rows per email (per email and serial) and the pairs are
-    replicated by that count, which is the same bag of rows as joining every
-    customer row but never shuffles a hot email's customer rows with its readings.
+    The customer side is reduced to a count of rows per email (per email and serial) and
+    the pairs are replicated by that count, which is the same bag of rows as joining
+    every customer row. Joins on the email are salted, so that the readings of a busy
+    account are spread. With ``same_owner`` readings find their device first and then
+    meet only its own steps; otherwise readings and steps meet on time alone.
     """
-    pairs = steps.select("sensorreadingtime", "serialnumber", "distancefromobject").join(
+    pairs = None if same_owner else steps.select("sensorreadingtime", "serialnumber", "distancefromobject").join(
         readings.select("user", "timestamp", "x", "y", "z"),
         F.col("sensorreadingtime") == F.col("timestamp"),
     )
@@ -73,10 +76,13 @@ def machine_learning_curated(
         curated.where(F.col("email").isNotNull())
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumnRenamed("email", "user")
     )
-    join_keys = ["user", "serialnumber"] if same_owner else ["user"]
-    matched = pairs.join(owners, join_keys)
+    if same_owner:
+        owned = salted_join(readings.select("user", "timestamp", "x", "y", "z"), owners, [("user", "email")], SALTS)
+        owned = owned.withColumn("sensorreadingtime", F.col("timestamp"))
+        matched = steps.join(owned, ["serialnumber", "sensorreadingtime"])
+    else:
+        matched = salted_join(pairs, owners, [("user", "email")], SALTS)
     return matched.select(
         *TRAINING_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_c")
     ).select(*TRAINING_COLUMNS)

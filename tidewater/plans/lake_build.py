@@ -7,6 +7,7 @@ and a rerun overwrites them, so counts never grow on a second run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,15 @@ def check_and_write_zone(
 ) -> tuple[DataFrame, DataFrame]:
     """Evaluate ``rules`` on ``zone`` and record the outcome, then write the zone.
 
-    Outcomes are appended to ``database.zone_checks`` (one row per rule and zone)
-    before the zone is written; a failed rule is recorded, not enforced. Returns the
+    Outcomes are appended to ``database.zone_checks`` (one row per rule and zone,
+    with the run and time) before the zone is written; a failed rule is recorded, not enforced. Returns the
     stored zone and the outcomes.
     """
     outcomes = quality.evaluate_rules(zone, rules).select(
         F.lit(table).alias("table_name"), "rule", "metric", "passed"
     )
-    write_zone(outcomes, database, "zone_checks", f"{shared_dir(spark)}/tidewater/zone_checks/{database}", mode="append")
+    logged = outcomes.withColumns({"run_id": F.lit(uuid.uuid4().hex), "checked_at": F.current_timestamp()})
+    write_zone(logged, database, "zone_checks", f"{shared_dir(spark)}/tidewater/zone_checks/{database}", mode="append")
     stored = write_zone(zone, database, table, fresh_dir(spark, table), mode="overwrite")
     return stored, outcomes
 
