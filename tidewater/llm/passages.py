@@ -7,7 +7,7 @@ work has three steps:
    its anchor. Equal windows have equal anchors, and few phrases are anchors. Anchors seen
    twice are noted in a bitmap of fixed size; only windows with such an anchor go on.
 2. *Confirm.* The remaining windows are counted by a 64-bit hash; those seen twice recur.
-   Runs of windows that are copied as a whole are counted as one.
+   Runs of windows that are only ever copied as a whole are counted as one.
 3. *Locate.* Documents are dealt out with the places that need covering. Each block of
    documents forms a shard: the recurring phrases are compiled into an Aho-Corasick
    automaton over words, and all documents of the block stream through it. A shard
@@ -134,14 +134,19 @@ def recurring_anchors(texts: DataFrame, window: int, phrase: int) -> np.ndarray:
     return bitmap
 
 
+RUN_FIELDS = "text_hash int, start int, n int, anchor long, content long, periodic boolean, hashes array<long>"
+
+
 def candidate_runs(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     """Runs of consecutive windows with one anchor that may recur.
 
-    Gives the document, the ``start`` of the first window and the ``hashes`` of all of them.
+    Gives the document, the ``start`` of the first window, their number ``n``, the
+    ``anchor``, a hash of the whole ``content``, whether windows repeat within the run
+    (``periodic``) and the ``hashes`` of all windows.
     """
     shared = texts.sparkSession.sparkContext.broadcast(recurring_anchors(texts, window, phrase))
     mask = np.uint64((1 << BITMAP_BITS) - 1)
-    schema = StructType([texts.schema["id"], *StructType.fromDDL("text_hash int, start int, hashes array<long>").fields])
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(RUN_FIELDS).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
@@ -157,10 +162,24 @@ def candidate_runs(texts: DataFrame, window: int, phrase: int) -> DataFrame:
                 part = np.searchsorted(ends, at[begin], side="right")
                 start = at[begin] - np.concatenate([[0], ends])[part] + firsts[part]
                 row = pa.array(rows[part])
-                offsets = pa.array(np.append(begin, len(at)).astype(np.int32))
-                hashes = pa.ListArray.from_arrays(offsets, pa.array(rolling(words, window, BASES[1])[at].view(np.int64)))
+                offsets = np.append(begin, len(at)).astype(np.int32)
+                each = rolling(words, window, BASES[1])[at]
+                n = np.diff(offsets)
+                # The first and last window overlap or touch, and so fix what is between them.
+                content = (each[begin] * ORDER + each[offsets[1:] - 1]) * ORDER + n.astype(np.uint64)
+                run_of = np.repeat(np.arange(len(begin)), n)
+                order = np.lexsort((each, run_of))
+                same = (np.diff(run_of[order]) == 0) & (np.diff(each[order]) == 0)
+                periodic = np.zeros(len(begin), bool)
+                periodic[run_of[order][1:][same]] = True
+                periodic |= n > window  # only a text that repeats one phrase has so long a run
+                columns = [
+                    pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(least[at[begin]].view(np.int64)),
+                    pa.array(content.view(np.int64)), pa.array(periodic),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(each.view(np.int64))),
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32)), hashes],
+                    [batch.column(0).take(row), batch.column(1).take(row), *columns],
                     names=schema.fieldNames(),
                 )
 
@@ -170,27 +189,27 @@ def candidate_runs(texts: DataFrame, window: int, phrase: int) -> DataFrame:
 def recurring_places(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     """The places (id, text_hash, ``starts``) at which windows start that also start elsewhere.
 
-    ``starts`` lists (start, n) for ``n`` windows in a row. A copied passage mostly
-    consists of whole runs that recur, which are settled together. Windows of the other
-    runs are counted one by one, along with those of one copy of each recurring run.
+    ``starts`` lists (start, n) for ``n`` windows in a row. Equal windows have equal
+    anchors. Where all runs of an anchor are copies of one another, as within a copied
+    passage, they recur as a whole; only at its edges, where runs differ, windows are
+    counted one by one.
     """
     runs = staged(candidate_runs(texts, window, phrase), "window-runs")
-    size = F.size("hashes")
-    content = F.xxhash64("hashes")
-    place = F.struct("id", "text_hash", "start")
-    repeated = staged(
-        runs.groupBy(content.alias("content")).agg(F.count("*").alias("copies"), F.min(place).alias("one"))
-        .where("copies > 1").select("content", "one"),
-        "recurring-runs",
+    kinds = staged(
+        runs.groupBy("anchor").agg(
+            F.count("*").alias("runs"), F.min("content").alias("lo"), F.max("content").alias("hi"), F.max("periodic").alias("periodic")
+        )
+        .select("anchor", ((F.col("lo") != F.col("hi")) | F.col("periodic")).alias("mixed"), "runs")
+        .where("mixed or runs > 1").drop("runs"),
+        "anchors",
     )
-    marked = runs.withColumn("content", content).join(repeated, "content", "left")
-    whole = marked.where("one is not null").select("id", "text_hash", F.struct("start", size.alias("n")).alias("windows"))
-    single = marked.where(F.col("one").isNull() | F.col("one").eqNullSafe(place)).select(
-        "id", "text_hash", "start", F.col("one").isNull().alias("open"), F.posexplode("hashes").alias("offset", "hash")
+    whole = runs.join(kinds.where("not mixed"), "anchor").select("id", "text_hash", F.struct("start", "n").alias("windows"))
+    single = runs.join(kinds.where("mixed"), "anchor").select(
+        "id", "text_hash", "start", F.posexplode("hashes").alias("offset", "hash")
     )
-    confirmed = single.groupBy("hash").count().where("count > 1").select("hash")
-    windows = F.struct((F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n")).alias("windows")
-    alone = single.where("open").join(confirmed, "hash").select("id", "text_hash", windows)
+    windows = staged(single.select("id", "text_hash", (F.col("start") + F.col("offset")).alias("start"), "hash"), "windows")
+    confirmed = windows.groupBy("hash").count().where("count > 1").select("hash")
+    alone = windows.join(confirmed, "hash").select("id", "text_hash", F.struct("start", F.lit(1).alias("n")).alias("windows"))
     return whole.unionByName(alone).groupBy("id", "text_hash").agg(F.collect_set("windows").alias("starts"))
 
 
