@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def _pick(
@@ -84,13 +85,20 @@ def latest_per_key(
     the smallest ``tie_break`` values, then by the smallest remaining columns, so the
     pick never depends on row order; exact repeats collapse into one row. Nulls sort
     last in the ordering and in every tie-break column.
+
+    A numeric or ascending order needs one grouped minimum. Text, dates and timestamps
+    cannot be negated, so for them ties are settled within each (key, ``order``) first.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order]
     ties = list(tie_break or [])
     ties += [c for c in rest if c not in ties]
     o = F.col(order)
-    primary = [o.isNull(), -o] if descending else [o.isNull(), o]
-    ordering = primary + [x for c in ties for x in (F.col(c).isNull(), F.col(c))]
-    picked = _pick(df, keys, ordering, [order, *rest], largest=False)
+    smallest = [x for c in ties for x in (F.col(c).isNull(), F.col(c))]
+    if descending and not isinstance(df.schema[order].dataType, NumericType):
+        untied = _pick(df, [*keys, order], smallest, rest, largest=False)
+        picked = _pick(untied, keys, [o.isNotNull(), o], [order, *rest], largest=True)
+    else:
+        primary = [o.isNull(), -o if descending else o]
+        picked = _pick(df, keys, primary + smallest, [order, *rest], largest=False)
     return picked.select(*df.columns)

@@ -88,9 +88,7 @@ def machine_learning_curated(
     ).select(*TRAINING_COLUMNS)
 
 
-def connected_row_count(
-    customers: DataFrame, readings: DataFrame, steps: DataFrame, spread: int | None = None
-) -> DataFrame:
+def connected_row_count(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Number of (consenting customer, reading, step reading) triples that connect.
 
     A reading connects through ``user = email``, a step reading through the
@@ -98,12 +96,9 @@ def connected_row_count(
     row counts. Each input is first collapsed to a count per join key, so the joins
     carry multiplicities instead of rows and the answer is a sum of products.
 
-    Both sensor tables are hash-partitioned on their reading time (into ``spread``
-    partitions, by default the session's shuffle partition count) before they are
-    counted: that one shuffle per table serves both the per-key counts and the
-    time join, which then needs no shuffle of its own.
+    Readings find their owner's devices first and then meet only the steps of those, so
+    the work does not grow with the number of people who read at the same instant.
     """
-    n = spread or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     c = (
         customer_trusted(customers)
         .groupBy("email", "serialnumber")
@@ -111,20 +106,15 @@ def connected_row_count(
     )
     a = (
         readings.where(F.col("timestamp").isNotNull())
-        .repartition(n, "timestamp")
         .groupBy("user", "timestamp")
         .agg(F.count(F.lit(1)).alias("na"))
     )
     s = (
         steps.where(F.col("sensorreadingtime").isNotNull())
-        .repartition(n, "sensorreadingtime")
-        .groupBy("serialnumber", "sensorreadingtime")
+        .groupBy("serialnumber", F.col("sensorreadingtime").alias("timestamp"))
         .agg(F.count(F.lit(1)).alias("ns"))
     )
-    at_same_time = a.join(s, F.col("timestamp") == F.col("sensorreadingtime"))
-    connected = at_same_time.join(
-        c, (F.col("user") == F.col("email")) & (s["serialnumber"] == c["serialnumber"])
-    )
+    connected = salted_join(a, c, [("user", "email")], SALTS).join(s, ["serialnumber", "timestamp"])
     return connected.agg(
         F.coalesce(F.sum(F.col("na") * F.col("ns") * F.col("nc")), F.lit(0)).cast("long").alias("row_count")
     )
@@ -145,17 +135,11 @@ def reduced_dataset(customers: DataFrame, readings: DataFrame, steps: DataFrame)
     """Each email's latest registration joined to its readings and its own device's readings.
 
     No consent filter. Distinct over the ten customer columns plus ``timestamp``,
-    ``x``, ``y``, ``z`` and ``distancefromobject``.
+    ``x``, ``y``, ``z`` and ``distancefromobject``. Readings find their owner first and
+    then meet only the steps of that owner's device.
     """
     latest = latest_customer_per_email(customers)
-    pairs = readings.join(
-        steps.select("sensorreadingtime", "serialnumber", "distancefromobject"),
-        F.col("timestamp") == F.col("sensorreadingtime"),
-    )
-    joined = pairs.join(
-        latest,
-        (pairs["user"] == latest["email"]) & (pairs["serialnumber"] == latest["serialnumber"]),
-    )
-    return joined.select(
-        *[latest[c] for c in CUSTOMER_COLUMNS], "timestamp", "x", "y", "z", "distancefromobject"
-    ).distinct()
+    owned = salted_join(readings.select("user", "timestamp", "x", "y", "z"), latest, [("user", "email")], SALTS)
+    own_steps = steps.select("serialnumber", F.col("sensorreadingtime").alias("timestamp"), "distancefromobject")
+    joined = owned.join(own_steps, ["serialnumber", "timestamp"])
+    return joined.select(*CUSTOMER_COLUMNS, "timestamp", "x", "y", "z", "distancefromobject").distinct()
