@@ -159,7 +159,7 @@ def test_landing_tables_match_keys_in_any_case(spark, sf, lines):
             expected.append(tuple(obj.get(c) for c in CUSTOMER_SCHEMA.fieldNames()))
     df = ingest_jobs.landing_customers_read(spark, sf)
     assert_same_bag(df, CUSTOMER_SCHEMA.fieldNames(), expected)
-    assert spark.table("landing_customer").count() == len(expected)
+    assert spark.table("landing.customer").count() == len(expected)
 
 
 def test_landing_table_fails_on_malformed_json(spark):

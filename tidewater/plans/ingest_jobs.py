@@ -106,29 +106,33 @@ def manifest_load(
 
 
 def prefix_load_report(spark: SparkSession, root: str) -> DataFrame:
-    """Files, accepted and rejected records and status per event-log directory prefix."""
-    parsed = parse_json_records(
-        under(_lines(spark, root), EVENT_LOGS), STAGING_EVENTS_SCHEMA, skip_blank=False
+    """Load the event logs prefix by prefix; files, accepted and rejected records and status of each.
+
+    The loaded rows are available as the view ``prefix_load_rows``.
+    """
+    loaded, report = load_prefixes(
+        under(_lines(spark, root), EVENT_LOGS), STAGING_EVENTS_SCHEMA, ERROR_BUDGET, "prefix_load"
     )
-    return load_prefixes(parsed, ERROR_BUDGET)
+    loaded.createOrReplaceTempView("prefix_load_rows")
+    return report
 
 
 def landing_customers_read(spark: SparkSession, root: str) -> DataFrame:
-    """Customer landing JSON as a typed table (keys in any case), registered as a view."""
+    """Customer landing JSON as a typed table (keys in any case), stored in the catalog."""
     lines = under(_lines(spark, root), "customer/landing/")
-    return register_json_table(spark, "landing_customer", lines, CUSTOMER_SCHEMA)
+    return register_json_table(spark, "customer", lines, CUSTOMER_SCHEMA)
 
 
 def landing_accelerometer_read(spark: SparkSession, root: str) -> DataFrame:
-    """Accelerometer landing JSON as a typed table (keys in any case), registered as a view."""
+    """Accelerometer landing JSON as a typed table (keys in any case), stored in the catalog."""
     lines = under(_lines(spark, root), "accelerometer/landing/")
-    return register_json_table(spark, "landing_accelerometer", lines, ACCELEROMETER_SCHEMA)
+    return register_json_table(spark, "accelerometer", lines, ACCELEROMETER_SCHEMA)
 
 
 def landing_step_trainer_read(spark: SparkSession, root: str) -> DataFrame:
-    """Step-trainer landing JSON as a typed table (keys in any case), registered as a view."""
+    """Step-trainer landing JSON as a typed table (keys in any case), stored in the catalog."""
     lines = under(_lines(spark, root), "step_trainer/landing/")
-    return register_json_table(spark, "landing_step_trainer", lines, STEP_TRAINER_SCHEMA)
+    return register_json_table(spark, "step_trainer", lines, STEP_TRAINER_SCHEMA)
 
 
 def landing_key_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -67,22 +67,24 @@ def write_with_layout(
 
     * ``key``: hash-bucketed on ``key`` and sorted, so later joins and aggregates on
       the key can skip the shuffle and min/max statistics prune sorted files;
-    * ``all``: a small table written as a few range-sorted files (``buckets``,
-      default 4), meant to be broadcast; the upstream work stays parallel;
+    * ``all``: a small table meant to be broadcast, written as range-sorted files
+      (``buckets`` of them, by default as many as its size asks for);
     * ``even``: spread evenly; with ``buckets`` round-robin over that many files,
       otherwise the input's own (already even, file-split) partitions are kept and
       no shuffle is added.
 
-    With ``mode='overwrite'`` the old catalog entry is dropped first (its files stay
-    where they are, since callers write each version to a new ``path``), so a new
-    version may be computed from the version it replaces. Returns the stored table.
+    With ``mode='overwrite'`` the new version is written under a name of its own and takes
+    the table's name when it is complete. So a failed write leaves the old version, and a
+    new version may be computed from the one it replaces, whose files stay where they are
+    (callers write each version to a new ``path``). Returns the stored table.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{database}.{table}"
     ensure_namespace(spark, database)
+    target = f"{name}_next" if mode == "overwrite" else name
     if mode == "overwrite":
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
     if style == "key":
         if key is None:
             raise ValueError("style='key' needs a key column")
@@ -94,13 +96,16 @@ def write_with_layout(
             .sortBy(*(sort_by or keys))
         )
     elif style == "all":
-        files = buckets or 4
-        laid = df.repartitionByRange(files, *sort_by) if sort_by else df.repartition(files)
+        files = [buckets] if buckets else []
+        laid = df.repartitionByRange(*files, *sort_by) if sort_by else df.hint("rebalance", *files)
         writer = (laid.sortWithinPartitions(*sort_by) if sort_by else laid).write.mode(mode)
     elif style == "even":
         laid = df.repartition(buckets) if buckets else df
         writer = (laid.sortWithinPartitions(*sort_by) if sort_by else laid).write.mode(mode)
     else:
         raise ValueError(f"unknown layout style {style!r}")
-    writer.format("parquet").option("path", path).saveAsTable(name)
+    writer.format("parquet").option("path", path).saveAsTable(target)
+    if target != name:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {target} RENAME TO {name}")
     return spark.table(name)
