@@ -188,7 +188,8 @@ def plays_by_user_level_between(
     end: str = "2021-03-14 23:59:59",
 ) -> DataFrame:
     """Plays per users-dimension level within an inclusive time range."""
-    events, _, plays = _star(spark, root)
+    events = _events(spark, root)
+    plays = warehouse.songplay_rows(warehouse.events_between(events, start, end), _songs(spark, root))
     return analytics.plays_by_user_level_between(plays, warehouse.dim_users(events), start, end)
 
 
@@ -410,7 +411,9 @@ def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def step_distance_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of step distance from accelerometer motion."""
-    return model.predict_distance(_training(spark, root, True))
+    path = fresh_dir(spark, "distance_training")
+    _training(spark, root, True).write.parquet(path)  # fitting reads it many times
+    return model.predict_distance(spark.read.parquet(path))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,9 @@ enforced, and downstream counts fan out accordingly.
 
 from __future__ import annotations
 
+import math
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,12 @@ def song_plays(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
+def events_between(events: DataFrame, start: str, end: str) -> DataFrame:
+    """Events whose second may lie in a zoneless time range, tested on ``ts`` so that the scan can skip the rest."""
+    first, last = (datetime.fromisoformat(t).replace(tzinfo=timezone.utc).timestamp() for t in (start, end))
+    return events.where((F.col("ts") >= math.floor(first) * 1000) & (F.col("ts") < (math.floor(last) + 1) * 1000))
+
+
 def songplay_tuple(joined: DataFrame, *extra: Column) -> DataFrame:
     """The songplay columns of a play joined to its catalog row, plus any ``extra`` columns."""
     return joined.select(
