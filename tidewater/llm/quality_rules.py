@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.texts import let, words_of
 
-#: Rows on which cost and selectivity are measured.
+#: Texts on which cost and selectivity are measured, and the most characters that one of them has.
 SAMPLE_ROWS = 500
+SAMPLE_CHARS = 20_000
 WINDOW = 3
 
 
@@ -95,9 +96,14 @@ RULES = (
 
 
 def order_by_yield(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text", rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules ordered by rejections per second on a sample of ``rows`` documents."""
+    """The rules ordered by rejections per second on a sample of ``rows`` documents.
+
+    Spark reads only as many partitions as the sample needs. Very long texts are left out
+    of it, which bounds its size.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sample = docs.select(text.alias("text")).limit(rows).withColumn("words", words_of(F.col("text"))).persist()
+    first = docs.select(text.alias("text")).where(F.length("text") <= SAMPLE_CHARS).take(rows)
+    sample = docs.sparkSession.createDataFrame(first, "text string").withColumn("words", words_of(F.col("text"))).persist()
     try:
         sample.count()
         measured = []
