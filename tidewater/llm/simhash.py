@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -75,25 +75,21 @@ def segment_counts(bits: Column) -> Column:
 
 
 def reachable_cells(bits: Column) -> Column:
-    """Cells at no or one step from the fingerprint's own: (cell, segment, step)."""
+    """Cells at no or one step from the fingerprint's own."""
     own = segment_counts(bits)
-    cells = [F.struct(own.alias("cell"), F.lit(0).alias("segment"), F.lit(0).alias("step"))]
+    cells = [own]
     for s in range(SEGMENTS):
         count = F.shiftrightunsigned(own, 4 * s).bitwiseAND(F.lit(15))
-        for step, possible in ((1, count < 4), (-1, count > 0)):
-            cell = F.struct((own + F.lit(step * (1 << 4 * s))).alias("cell"), F.lit(s).alias("segment"), F.lit(step).alias("step"))
-            cells.append(F.when(possible, cell))
+        cells += [F.when(count < 4, own + F.lit(1 << 4 * s)), F.when(count > 0, own - F.lit(1 << 4 * s))]
     return F.filter(F.array(*cells), lambda c: c.isNotNull())
 
 
-def values_within_a_bit() -> Column:
-    """64-bit values in the row's cell at no or one bit from its fingerprint ``bits``."""
-    flips = [F.expr(f"struct(shiftleft(1L, 4 * segment + {i}) as flip)")["flip"] for i in range(4)]
-    is_set = lambda flip: F.col("bits").bitwiseAND(flip) != 0
-    moved = F.transform(
-        F.filter(F.array(*flips), lambda f: is_set(f) == (F.col("step") < 0)), lambda f: F.col("bits").bitwiseXOR(f)
-    )
-    return F.when(F.col("step") == 0, F.array("bits")).otherwise(moved)
+def values_within_a_bit(bits: Column, cell: Column) -> Column:
+    """64-bit values in ``cell``, a reachable one, at no or one bit from the fingerprint ``bits``."""
+    step = cell - segment_counts(bits)  # its size is the lowest bit of the segment that changes
+    flips = F.array(*[F.shiftleft(F.abs(step), i) for i in range(4)])
+    changing = F.filter(flips, lambda flip: (bits.bitwiseAND(flip) != 0) == (step < 0))
+    return F.when(step == 0, F.array(bits)).otherwise(F.transform(changing, lambda flip: bits.bitwiseXOR(flip)))
 
 
 def fingerprint_links(nodes: DataFrame) -> DataFrame:
@@ -101,13 +97,16 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has one row (node, bits) per distinct fingerprint. Each group of
     fingerprints around one value is linked to its smallest node, which joins the same
-    components as all pairs would.
+    components as all pairs would. Fingerprints are shuffled to their cells once; the
+    cells with a single one are dropped where they arrive.
     """
-    reached = nodes.select("node", "bits", F.explode(reachable_cells(F.col("bits"))).alias("c")).select(
-        "node", "bits", "c.cell", "c.segment", "c.step"
+    in_cell = Window.partitionBy("cell")
+    shared = (
+        nodes.select("node", "bits", F.explode(reachable_cells(F.col("bits"))).alias("cell"))
+        .select("*", F.min("bits").over(in_cell).alias("lo"), F.max("bits").over(in_cell).alias("hi"))
+        .where("lo <> hi")
     )
-    shared = reached.groupBy("cell").agg(F.min("bits").alias("lo"), F.max("bits").alias("hi")).where("lo <> hi")
-    around = reached.join(shared.select("cell"), "cell").select("node", F.explode(values_within_a_bit()).alias("value"))
+    around = shared.select("node", F.explode(values_within_a_bit(F.col("bits"), F.col("cell"))).alias("value"))
     groups = around.groupBy("value").agg(F.collect_list("node").alias("members")).where(F.size("members") > 1)
     return groups.select(F.explode("members").alias("a"), F.array_min("members").alias("b")).where("a <> b")
 
