@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import quality
 from tidewater.operators.quality import Rule
-from tidewater.plans import analytics, lake, model, usage, warehouse
+from tidewater.plans import analytics, lake, listening, model, motion, usage, warehouse
 from tidewater.plans.lake_build import check_and_write_zone
 from tidewater.session import fresh_dir
 from tidewater.sinks.catalog import guard_not_null, reset_tables, write_with_layout
@@ -424,3 +424,59 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 def daily_active_levels(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct listeners per day and subscription level."""
     return usage.daily_active_levels(_events(spark, root))
+
+
+# ---------------------------------------------------------------- listeners, songs and motion
+
+
+def subscription_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's unbroken stretches at one subscription level."""
+    return listening.subscription_periods(_events(spark, root))
+
+
+def subscription_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrades, downgrades and cancellations by registration month."""
+    return listening.subscription_cohorts(_events(spark, root))
+
+
+def listener_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per listener, stored as a table bucketed by user."""
+    profiles = listening.listener_profiles(_events(spark, root))
+    return write_with_layout(
+        profiles, WAREHOUSE_DB, "listener_profiles", fresh_dir(spark, "listener_profiles"), style="key", key="user_id"
+    )
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The most songs playing at once in each hour."""
+    return listening.peak_concurrent_plays(_events(spark, root))
+
+
+def weekly_song_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Every song's plays and rank per week beside its rank the week before."""
+    _, songs, plays = _star(spark, root)
+    return listening.weekly_song_chart(plays, songs)
+
+
+def catalog_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog songs that unmatched plays probably mean."""
+    return listening.catalog_match_candidates(_events(spark, root), _songs(spark, root))
+
+
+def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The longest pause between readings of each accelerometer user."""
+    return motion.reading_gaps(_readings(spark, root))
+
+
+def readings_before_consent(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted readings taken before their owner's consent date, per user."""
+    return motion.readings_before_consent(_customers(spark, root), _readings(spark, root))
+
+
+def motion_features(spark: SparkSession, root: str, window_ms: int = 1000) -> DataFrame:
+    """The wearer's motion in the time up to each trusted step reading."""
+    customers, readings = _customers(spark, root), _readings(spark, root)
+    trusted = lake.customer_trusted(customers)
+    curated = lake.customers_curated(trusted, readings)
+    steps = lake.step_trainer_trusted(_steps(spark, root), curated)
+    return motion.motion_features(steps, lake.accelerometer_trusted(readings, trusted), curated, window_ms)
