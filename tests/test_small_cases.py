@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows
 from tests.test_warehouse_cases import EVENT_DDL, SONG_DDL, _event, _ms, _song
 from tidewater.operators.keys import latest_per_key
-from tidewater.plans import jobs, lake, warehouse
+from tidewater.plans import ingest_jobs, jobs, lake, motion, warehouse
 from tidewater.schemas import ACCELEROMETER_DDL, CUSTOMER_DDL, STAGING_EVENTS_SCHEMA, STEP_TRAINER_DDL
 from tidewater.sinks.catalog import write_with_layout
 from tidewater.sources.json_records import LoadFailed, load_prefixes, select_manifest_files
@@ -57,6 +57,27 @@ def root(spark):
             ("2021-03-07", "free", 1), ("2021-03-08", "paid", 1), ("2021-03-08", "free", 1),
             ("2021-03-14", "free", 1), ("2021-03-15", "free", 1),
         }),
+        (jobs.subscription_periods, {
+            (1, 1, "free", "2021-03-07 23:59:59", "2021-03-07 23:59:59", 1),
+            (1, 2, "paid", "2021-03-08 00:00:00", "2021-03-08 00:00:00", 1),
+            (2, 1, "free", "2021-03-08 00:00:00", "2021-03-15 00:00:00", 3),
+            (3, 1, "paid", "2021-03-08 00:00:00", "2021-03-08 00:00:00", 0),
+        }),
+        (jobs.subscription_cohorts, {("1970-01-01", 3, 1, 0, 0)}),
+        (jobs.listener_profiles, {
+            (1, "Ann", "Lee", "F", "paid", "1970-01-01 00:00:00", "2021-03-07 23:59:59", "2021-03-08 00:00:00", 1, 2, "Ebb"),
+            (2, "Ann", "Lee", "F", "free", "1970-01-01 00:00:00", "2021-03-08 00:00:00", "2021-03-15 00:00:00", 1, 3, "Ebb"),
+            (3, "Ann", "Lee", "F", "paid", "1970-01-01 00:00:00", "2021-03-08 00:00:00", "2021-03-08 00:00:00", 1, 0, None),
+        }),
+        (jobs.peak_concurrent_plays, {
+            ("2021-03-07 23:00:00", 1, "2021-03-07 23:59:59"), ("2021-03-08 00:00:00", 3, "2021-03-08 00:00:00"),
+            ("2021-03-14 23:00:00", 1, "2021-03-14 23:59:59"), ("2021-03-15 00:00:00", 2, "2021-03-15 00:00:00"),
+        }),
+        (jobs.weekly_song_chart, {
+            ("2021-03-01", "s1", "Tide", 1, 1, None), ("2021-03-08", "s1", "Tide", 1, 1, 1),
+            ("2021-03-08", "s2", "Moon", 1, 1, None), ("2021-03-08", "s3", "Moon", 1, 1, None),
+            ("2021-03-15", "s2", "Moon", 1, 1, 1), ("2021-03-15", "s3", "Moon", 1, 1, 1),
+        }),
     ],
 )
 def test_small_log(spark, root, job, expected):
@@ -124,3 +145,64 @@ def test_a_failed_write_keeps_the_old_table(spark):
         write_with_layout(failing, "small_cases", "t", folder(), key="id")
     assert spark.table("small_cases.t").count() == 3
     assert write_with_layout(spark.table("small_cases.t").where("id > 0"), "small_cases", "t", folder(), key="id").count() == 2
+
+
+def test_longest_gap_within_and_between_hours(spark):
+    hour = 3_600_000
+    at = {"a": [0, 0, 9, 2 * hour, 2 * hour + 1], "b": [5, 10, 15], "c": [7, 7]}
+    readings = spark.createDataFrame([(u, t, 1.0, 1.0, 1.0) for u, times in at.items() for t in times], ACCELEROMETER_DDL)
+    assert set(rows(motion.reading_gaps(readings))) == {("a", 2 * hour - 9, 9, 2 * hour), ("b", 5, 5, 10), ("c", None, None, None)}
+
+
+def test_motion_before_a_step_is_the_owners(spark):
+    # Made-up people for the test: A owns S1; B moves at the same time.
+    person = lambda email, serial: ("N", email, "555-0100", "1990-01-01", serial, 1, 1, 1, None, None)
+    curated = spark.createDataFrame([person("a@x.test", "S1")] * 2 + [person("b@x.test", "S2")], CUSTOMER_DDL)
+    moves = [("a@x.test", 1000, 9.0, 0.0, 0.0), ("a@x.test", 1001, 3.0, 4.0, 0.0), ("a@x.test", 2000, 0.0, 0.0, 1.0), ("b@x.test", 1500, 7.0, 0.0, 0.0)]
+    readings = spark.createDataFrame(moves, ACCELEROMETER_DDL)
+    steps = spark.createDataFrame([(2000, "S1", 10), (900, "S2", 20)], STEP_TRAINER_DDL)
+    assert set(rows(motion.motion_features(steps, readings, curated))) == {(2000, "S1", 10, 2, 3.0, 1.0, 5.0), (900, "S2", 20, 0, None, None, None)}
+
+
+@pytest.fixture(scope="module")
+def landing(spark):
+    """A folder with landing files made up for the tests, some of their records truncated."""
+    files = {
+        "song_data/A/B/x.json": ['{"song_id": "s1", "year": 1999}'], "song_data/A/y.json": ['{"song_id": '],
+        "song_data/AB/z.json": ['{"song_id": "s2", "year": "soon"}', '{"song_id": "s3"}'],
+        "log_data/2021/03/a.json": ['{"ts": 1}', "x"], "customer/landing/c.json": ['{"email": "a@x.test"}'] * 2,
+    }
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _lines(spark, files).write.parquet(f"{folder}/landing_files.parquet")
+    return folder
+
+
+def test_songs_by_folder_and_manifest(spark, landing, tmp_path):
+    by_folder = ingest_jobs.song_prefix_load(spark, landing).select("prefix", "song_id")
+    assert set(rows(by_folder)) == {("song_data/A/", "s1"), ("song_data/AB/", "s3")}
+    assert set(rows(ingest_jobs.song_manifest_load(spark, landing).select("song_id"))) == {("s1",), ("s3",)}
+    manifest = tmp_path / "songs.json"
+    manifest.write_text('{"entries": [\n{"url": "landing://song_data/A/", "mandatory": true}]}')
+    assert rows(ingest_jobs.song_manifest_load(spark, landing, str(manifest)).select("song_id")) == [("s1",)]
+    manifest.write_text('{"entries": [{"url": "landing://song_data/B", "mandatory": true}]}')
+    with pytest.raises(LoadFailed):
+        ingest_jobs.song_manifest_load(spark, landing, str(manifest))
+
+
+def test_rejects_of_each_load_are_kept(spark, landing):
+    expected = [
+        ("staging_songs", "song_data/A/y.json", 0, None, "malformed", '{"song_id": '),
+        ("staging_songs", "song_data/AB/z.json", 0, "year", "bad_value", '{"song_id": "s2", "year": "soon"}'),
+        ("staging_events", "log_data/2021/03/a.json", 1, None, "malformed", "x"),
+    ]
+    first, second = (rows(ingest_jobs.load_error_history(spark, landing)) for _ in range(2))
+    assert [r[1:] for r in first] == [r[1:] for r in second] == expected
+    assert max(r[0] for r in first) < min(r[0] for r in second)
+    kept = spark.table("staging.load_errors").select("load_id").distinct()
+    assert {r[0] for r in first + second} <= {r[0] for r in kept.collect()}
+
+
+def test_published_landing_tables(spark, landing):
+    for _ in range(2):
+        found = rows(ingest_jobs.landing_tables_publish(spark, landing))
+        assert found == [("customer_landing", 10, 1, 2), ("accelerometer_landing", 5, 0, 0), ("step_trainer_landing", 3, 0, 0)]

@@ -6,9 +6,13 @@ of a landing file, with its path and line number.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.quality import union_all
 from tidewater.schemas import (
     ACCELEROMETER_SCHEMA,
     CONSOLIDATED_COLUMNS,
@@ -18,17 +22,21 @@ from tidewater.schemas import (
     STAGING_SONGS_SCHEMA,
     STEP_TRAINER_SCHEMA,
 )
-from tidewater.session import fresh_dir
+from tidewater.session import fresh_dir, shared_dir
 from tidewater.sinks.csv import write_quoted_csv
+from tidewater.sinks.zones import write_zone
 from tidewater.sources import inventory
 from tidewater.sources.csv_lines import parse_csv_lines, read_csv_dir
 from tidewater.sources.json_records import (
+    covered_lines,
     load_error_report as _error_report,
     load_json_records,
     load_prefixes,
+    manifest_entries,
     parse_json_records,
     register_json_table,
     select_manifest_files,
+    stage_parsed,
 )
 from tidewater.sources.lines import under
 from tidewater.sources.tables import read_parquet_table
@@ -117,6 +125,94 @@ def prefix_load_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+#: The first two folders of a path, or the only one.
+TWO_FOLDERS = r"^([^/]*/(?:[^/]*/)?)"
+
+
+def song_prefix_load(spark: SparkSession, root: str, prefixes: Sequence[str] | None = None) -> DataFrame:
+    """Staging rows of the song files with their folder; a folder over its error budget is left out.
+
+    ``prefixes`` names the folders to load, such as ``song_data/A/`` (default: all). The
+    outcome of each is available as the view ``song_prefix_report``.
+    """
+    lines = under(_lines(spark, root), SONG_FILES)
+    if prefixes is not None:
+        lines = lines.where(F.regexp_extract("path", TWO_FOLDERS, 1).isin(list(prefixes)))
+    loaded, report = load_prefixes(lines, STAGING_SONGS_SCHEMA, ERROR_BUDGET, "song_prefix_load", TWO_FOLDERS)
+    report.createOrReplaceTempView("song_prefix_report")
+    return loaded
+
+
+def write_song_manifest(lines: DataFrame, path: str) -> None:
+    """Write a JSON manifest with a mandatory entry for each folder directly below the song files."""
+    folder = F.regexp_extract("path", f"^({SONG_FILES}[^/]+)/", 1).alias("folder")
+    folders = lines.select(folder).where("folder <> ''").distinct()
+    entry = F.struct(F.concat(F.lit("landing://"), "folder").alias("url"), F.lit(True).alias("mandatory"))
+    folders.agg(F.sort_array(F.collect_list(entry)).alias("entries")).write.json(path)
+
+
+def song_manifest_load(spark: SparkSession, root: str, manifest: str | None = None) -> DataFrame:
+    """Staging rows of the songs below the folders that a manifest file lists.
+
+    Without a ``manifest`` one that lists all song folders is written and used.
+    """
+    lines = _lines(spark, root)
+    if manifest is None:
+        manifest = fresh_dir(spark, "song_manifest")
+        write_song_manifest(lines, manifest)
+    document = spark.read.text(manifest, wholetext=True).select(F.lit(manifest).alias("path"), F.col("value").alias("body"))
+    chosen = covered_lines(lines, manifest_entries(document, manifest), bare_folders=True)
+    accepted, _ = load_json_records(chosen, STAGING_SONGS_SCHEMA, ERROR_BUDGET, "song_manifest_load")
+    return accepted
+
+
+def _next_load_id(spark: SparkSession, table: str) -> int:
+    """The current time in milliseconds, or more if the latest load has that id already."""
+    last = spark.table(table).agg(F.max("load_id")).first()[0] if spark.catalog.tableExists(table) else None
+    return max(time.time_ns() // 1_000_000, (last or 0) + 1)
+
+
+def load_error_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load the event logs and the song files, and add their rejected lines to ``staging.load_errors``.
+
+    Each load has an id greater than all before it. Returns the rejects of these two loads,
+    latest load first. They are kept whether or not a load exceeds its error budget, which
+    only decides if its rows are published.
+    """
+    loads = (("staging_events", EVENT_LOGS, STAGING_EVENTS_SCHEMA), ("staging_songs", SONG_FILES, STAGING_SONGS_SCHEMA))
+    ids = []
+    for name, folder, schema in loads:
+        parsed = stage_parsed(parse_json_records(under(_lines(spark, root), folder), schema), name)
+        ids.append(_next_load_id(spark, "staging.load_errors"))
+        rejects = _error_report(parsed.where("_reason is not null"))
+        rejects = rejects.select(F.lit(ids[-1]).cast("long").alias("load_id"), F.lit(name).alias("table_name"), "*")
+        history = write_zone(rejects, "staging", "load_errors", f"{shared_dir(spark)}/tidewater/load_errors", mode="append")
+    return history.where(F.col("load_id").isin(ids)).orderBy(F.desc("load_id"), "path", "line_no")
+
+
+def landing_tables_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Store the three sensor landing folders as catalog tables and report what another session finds in them."""
+    tables = (
+        ("customer_landing", "customer/landing/", CUSTOMER_SCHEMA),
+        ("accelerometer_landing", "accelerometer/landing/", ACCELEROMETER_SCHEMA),
+        ("step_trainer_landing", "step_trainer/landing/", STEP_TRAINER_SCHEMA),
+    )
+    reports = []
+    for name, folder, schema in tables:
+        lines = under(_lines(spark, root), folder)
+        register_json_table(spark, name, lines, schema)
+        seen = spark.newSession().table(f"landing.{name}")
+        reports.append(
+            lines.agg(F.countDistinct("path").alias("file_count")).select(
+                F.lit(name).alias("table_name"),
+                F.lit(len(seen.columns)).alias("column_count"),
+                "file_count",
+                F.lit(seen.count()).cast("long").alias("row_count"),
+            )
+        )
+    return union_all(reports)
+
+
 def landing_customers_read(spark: SparkSession, root: str) -> DataFrame:
     """Customer landing JSON as a typed table (keys in any case), stored in the catalog."""
     lines = under(_lines(spark, root), "customer/landing/")
