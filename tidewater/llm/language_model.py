@@ -5,7 +5,8 @@ smoothing, trained on all trusted documents. Characters are grouped into 64 clas
 the number of n-grams has a fixed bound whatever the corpus and its languages. Counts,
 continuation counts, discounts and back-off weights are grouped counts and joins over
 n-gram tables, sharded by their context. A document's perplexity is compared with a high
-quantile of the trusted documents of its language.
+quantile of the trusted documents of its language, which are scored by a model that has not
+seen them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import broadcast_if_small, map_texts, staged
@@ -132,6 +133,11 @@ def train(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(table)
 
 
+def half(text_col: str) -> Column:
+    """The half of the corpus, 0 or 1, that a text belongs to; equal texts share one."""
+    return F.pmod(F.xxhash64(text_col), F.lit(2))
+
+
 def perplexities(docs: DataFrame, model: np.ndarray, keep: dict, text_col: str = "text") -> DataFrame:
     """The columns ``keep`` and the ``perplexity`` per character of each document (null without text)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -154,14 +160,14 @@ def classify(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.99,
-    tolerance: float = 1.5,
 ) -> DataFrame:
     """Keep documents that a model of the trusted ones predicts well enough.
 
     ``trusted`` holds the ids of documents known to be good. Returns the id, the
-    language, ``perplexity``, ``threshold`` and ``kept``. The threshold is ``tolerance`` times
-    the ``quantile`` of the trusted documents of the language (of all trusted ones where a
-    language has none); the tolerance makes up for the model having seen their texts.
+    language, ``perplexity``, ``threshold`` and ``kept``. The threshold is the ``quantile`` of
+    the trusted documents of the language (of all trusted ones where a language has none).
+    Each half of the texts is scored by a model of the trusted ones in the other half, so no
+    model has seen what it scores and trusted documents compare fairly with others.
 
     One row per input row; null and empty texts have no perplexity and are not kept; a
     null language is a language of its own; a null id is never trusted. With no trusted
@@ -169,13 +175,18 @@ def classify(
     """
     ids = staged(trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct(), "trusted")
     good = broadcast_if_small(ids)
-    model = train(docs.join(good, docs[id_col] == good["_trusted"], "left_semi"), text_col)
-    scored = staged(perplexities(docs, model, {id_col: F.col(id_col), lang_col: F.col(lang_col)}, text_col), "perplexities")
+    texts = docs.join(good, docs[id_col] == good["_trusted"], "left_semi")
+    keep = {id_col: F.col(id_col), lang_col: F.col(lang_col)}
+    parts = [
+        perplexities(docs.where(half(text_col) == k), train(texts.where(half(text_col) != k), text_col), keep, text_col)
+        for k in (0, 1)
+    ]
+    scored = staged(parts[0].unionByName(parts[1]), "perplexities")
     known = scored.join(good, scored[id_col] == good["_trusted"], "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 100_000)
     overall = known.agg(limit).first()[0]
     limits = known.groupBy(F.col(lang_col).alias("_lang")).agg(limit.alias("threshold"))
     joined = scored.join(F.broadcast(limits), scored[lang_col].eqNullSafe(limits["_lang"]), "left")  # a row per language
-    threshold = tolerance * F.coalesce("threshold", F.lit(overall).cast("double"))
+    threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return joined.select(id_col, lang_col, "perplexity", threshold.alias("threshold"), kept.alias("kept"))
