@@ -1,84 +1,110 @@
 """Quality by language model: how well text known to be good predicts a document.
 
 The model is an interpolated n-gram model over characters with modified Kneser-Ney
-smoothing, trained on all trusted documents. Characters are grouped into 64 classes, so
-the number of n-grams has a fixed bound whatever the corpus and its languages. Counts,
-continuation counts, discounts and back-off weights are grouped counts and joins over
-n-gram tables, sharded by their context. A document's perplexity is compared with a high
-quantile of the trusted documents of its language, which are scored by a model that has not
-seen them.
+smoothing, trained on all trusted documents. Every character counts as itself, so the
+n-gram tables grow with the corpus and its languages. They stay distributed: counts,
+continuation counts, discounts and back-off weights are grouped counts and joins, sharded
+by n-gram or context. Documents are scored in blocks: the different n-grams of a block are
+joined with the model, and their probabilities go back to the block. A document's
+perplexity is compared with a high quantile of the trusted documents of its language,
+which are scored by a model that has not seen them.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import broadcast_if_small, map_texts, staged
+from tidewater.llm.texts import broadcast_if_small, staged
 
+#: Characters are UTF-16 units, so that an n-gram of four fills a 64-bit integer exactly.
 ORDER = 4
-CLASS_BITS = 6
-CLASSES = 1 << CLASS_BITS
-#: ASCII characters with a class of their own; other ones share one.
-SINGLES = "abcdefghijklmnopqrstuvwxyz \n.,'\"-!?:;()"
-DIGIT, UPPER, OTHER_ASCII = len(SINGLES), len(SINGLES) + 1, len(SINGLES) + 2
-FIRST_LETTER = OTHER_ASCII + 1
+UNIT_BITS = 16
+UNITS = 1 << UNIT_BITS
+#: Characters scored together: the more, the fewer n-grams per character go to the model and
+#: back. A longer text is a block of its own.
+BLOCK = 16_000_000
+#: N-grams sorted at once.
+RUN = 2_000_000
 
 
-@lru_cache(maxsize=1)
-def class_table() -> np.ndarray:
-    """The class of each character of the Basic Multilingual Plane.
+def gram_codes(text: str) -> np.ndarray:
+    """The n-gram that ends at each UTF-16 unit, as an integer; line feeds stand before the text."""
+    units = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-16-le", "replace"), np.uint16)
+    n = len(units) - ORDER + 1
+    codes = units[:n].astype(np.uint64)
+    for i in range(1, ORDER):
+        codes <<= np.uint64(UNIT_BITS)
+        codes |= units[i : i + n]
+    return codes.view(np.int64)
 
-    Capitals of all scripts share a class, as digits do; other characters beyond ASCII
-    are spread over the remaining classes.
-    """
-    table = np.arange(1 << 16) % (CLASSES - FIRST_LETTER) + FIRST_LETTER
-    table[:128] = OTHER_ASCII
-    for code in range(1 << 16):
-        char = chr(code)
-        if char.isupper():
-            table[code] = UPPER
-        elif char.isdigit():
-            table[code] = DIGIT
-    for i, char in enumerate(SINGLES):
-        table[ord(char)] = i
-    return table.astype(np.uint32)
 
+def gram_runs(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The n-grams of the texts, ``RUN`` or somewhat more at a time."""
+    run, size = [], 0
+    for text in texts:
+        if text:
+            run.append(gram_codes(text))
+            size += len(run[-1])
+        if size >= RUN:
+            yield np.concatenate(run)
+            run, size = [], 0
+    if run:
+        yield np.concatenate(run)
 
-def gram_codes(text: str) -> np.ndarray:
-    """The n-gram that ends at each character, as an integer; line feeds stand before the text."""
-    chars = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "replace"), np.uint32)
-    classes = class_table()[chars & 0xFFFF]
-    codes = classes[: len(text)].copy()
-    for i in range(1, ORDER):
-        codes <<= CLASS_BITS
-        codes |= classes[i : i + len(text)]
-    return codes
+
+def half(text_col: str) -> Column:
+    """The half of the corpus, 0 or 1, that a text belongs to; equal texts share one."""
+    return F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int")
+
+
+def blocks_of(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where to cut texts into blocks: (start, end)."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        length = len(text.as_py() or "")
+        if i > start and size + length > BLOCK:
+            yield start, i
+            start, size = i, 0
+        size += length
+    if len(texts) > start:
+        yield start, len(texts)
 
 
 def count_grams(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Occurrences of each n-gram of the highest order: (gram, n)."""
+    """Occurrences of each n-gram of the highest order in each half of the texts: (half, gram, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES**ORDER, np.int32)  # of one task
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, gram_codes(text.as_py() or ""), 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen].astype(np.int64))], names=["gram", "n"])
+            for k in (0, 1):
+                texts = batch.column(1).filter(pa.array(batch.column(0).to_numpy() == k))
+                for codes in gram_runs(texts.to_pylist()):
+                    grams, n = np.unique(codes, return_counts=True)
+                    halves = np.full(len(grams), k, np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(halves), pa.array(grams), pa.array(n)], names=["half", "gram", "n"])
+
+    source = texts.select(half(text_col).alias("half"), text_col)
+    return source.mapInArrow(run, "half int, gram long, n long").groupBy("half", "gram").agg(F.sum("n").alias("n"))
+
 
-    return texts.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def suffix(order: int) -> Column:
+    """An n-gram without its first character."""
+    return F.col("gram").bitwiseAND(F.lit((1 << UNIT_BITS * (order - 1)) - 1))
+
+
+def context() -> Column:
+    """An n-gram without its last character."""
+    return F.call_function("shiftrightunsigned", F.col("gram"), F.lit(UNIT_BITS))
 
 
 def continuations(counts: DataFrame, order: int) -> DataFrame:
-    """For each n-gram of one order less, how many different classes precede it."""
-    shorter = F.col("gram").bitwiseAND(F.lit((1 << CLASS_BITS * (order - 1)) - 1))
-    return counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))
+    """For each n-gram of one order less, how many different characters precede it."""
+    return counts.groupBy("half", suffix(order).alias("gram")).agg(F.count("*").alias("n"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -91,66 +117,118 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(estimates, 1)]
 
 
-def smoothed(counts: DataFrame, order: int, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """One order of the model: (gram, p) of seen n-grams, and (context, backoff), the
-    weight of the order below after each context."""
-    one, two, more = discounts(counts)
-    less = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    rows = counts.select("gram", "n", F.shiftright("gram", CLASS_BITS).alias("context"), less.alias("less"))
-    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("backoff"))
-    joined = rows.join(contexts, "context")
-    if lower is None:
-        joined = joined.withColumn("below", F.lit(1 / CLASSES))
-    else:
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << CLASS_BITS * (order - 1)) - 1))
-        below = lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below"))
-        joined = joined.withColumn("suffix", suffix).join(below, "suffix")
-    p = F.expr("(n - less) / total + backoff * below")
-    return staged(joined.select("gram", p.alias("p")), "ngrams"), contexts.select("context", "backoff")
-
-
-def train(texts: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The natural logarithm of each n-gram's probability, given its context.
-
-    The table has ``CLASSES ** ORDER`` entries (64 MB) for any corpus. Without any text
-    all characters are equally likely.
+def train(texts: DataFrame, text_col: str = "text") -> dict[int, tuple[DataFrame, DataFrame]]:
+    """Two models, one of each half of the texts, as tables per order.
+
+    The tables are (half, gram, seen), the discounted share of an n-gram among those of its
+    context, and (half, context, backoff), the weight of the order below after a context.
     """
-    counts = {ORDER: staged(count_grams(texts, text_col), "ngram-counts")}
-    for order in range(ORDER, 1, -1):
-        counts[order - 1] = staged(continuations(counts[order], order), "ngram-counts")
-    table, lower = np.full(1, 1 / CLASSES, np.float32), None
-    for order in range(1, ORDER + 1):
-        lower, contexts = smoothed(counts[order], order, lower)
-        weights = np.ones(CLASSES ** (order - 1), np.float32)
-        rows = contexts.toArrow()
-        weights[rows["context"].to_numpy()] = rows["backoff"].to_numpy()
-        if order == 1:
-            table = np.full(CLASSES, table[0] * weights[0], np.float32)
-        else:
-            table = (weights.reshape(CLASSES, -1, 1) * table.reshape(1, -1, CLASSES)).ravel()
-        rows = lower.toArrow()
-        table[rows["gram"].to_numpy()] = rows["p"].to_numpy()
-    return np.log(table)
+    counts, model = staged(count_grams(texts, text_col), "ngram-counts"), {}
+    for order in range(ORDER, 0, -1):
+        one, two, more = discounts(counts)
+        less = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        rows = counts.select("half", "gram", "n", context().alias("context"), less.alias("less"))
+        totals = rows.groupBy("half", "context").agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("backoff"))
+        totals = staged(totals, "ngram-contexts")
+        seen = rows.join(totals, ["half", "context"]).select("half", "gram", F.expr("(n - less) / total").alias("seen"))
+        model[order] = staged(seen, "ngrams"), totals.drop("total")
+        if order > 1:
+            counts = staged(continuations(counts, order), "ngram-counts")
+    return model
+
+
+def probabilities(grams: DataFrame, model: dict[int, tuple[DataFrame, DataFrame]], order: int = ORDER) -> DataFrame:
+    """The probability ``p`` of the last character of each n-gram after the others.
+
+    ``grams`` has different rows (half, gram); ``half`` names the model that is asked. A
+    model without any text holds all characters equally likely.
+    """
+    if order == 0:
+        return grams.withColumn("p", F.lit(1 / UNITS))
+    seen, backoffs = model[order]
+    shorter = grams.select("half", suffix(order).alias("gram")).distinct()
+    below = staged(probabilities(shorter, model, order - 1), "ngram-probabilities")
+    below = below.select("half", F.col("gram").alias("suffix"), F.col("p").alias("below"))
+    rows = grams.select("half", "gram", context().alias("context"), suffix(order).alias("suffix"))
+    joined = rows.join(seen, ["half", "gram"], "left").join(backoffs, ["half", "context"], "left").join(below, ["half", "suffix"])
+    return joined.select("half", "gram", F.expr("coalesce(seen, 0) + coalesce(backoff, 1) * below").alias("p"))
 
 
-def half(text_col: str) -> Column:
-    """The half of the corpus, 0 or 1, that a text belongs to; equal texts share one."""
-    return F.pmod(F.xxhash64(text_col), F.lit(2))
+def text_blocks(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
+    """Documents packed into blocks: (block, half, rows, texts), ``texts`` compressed.
+
+    ``half`` names the model that scores a block: the one of the half its texts are not in.
+    """
+    source = docs.select((1 - half(text_col)).alias("half"), F.struct(*keep).alias("rows"), F.col(text_col).alias("text"))
+    rows_type = source.schema["rows"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in (0, 1):
+                part = batch.filter(pa.array(batch.column(0).to_numpy() == k))
+                for start, end in blocks_of(part.column(2)):
+                    piece = part.slice(start, end - start)
+                    rows = pa.concat_arrays([piece.column(1)])
+                    sink = pa.BufferOutputStream()
+                    options = pa.ipc.IpcWriteOptions(compression="zstd")
+                    with pa.ipc.new_stream(sink, pa.schema([piece.schema.field(2)]), options=options) as writer:
+                        writer.write_batch(piece.select([2]))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([random.SystemRandom().getrandbits(63)]),
+                            pa.array([k], pa.int32()),
+                            pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                            pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                        ],
+                        names=["block", "half", "rows", "texts"],
+                    )
+
+    return source.mapInArrow(run, f"block long, half int, rows array<{rows_type}>, texts binary")
+
+
+def unpacked(texts: bytes) -> list[str | None]:
+    return pa.ipc.open_stream(texts).read_all().column(0).to_pylist()
+
+
+def block_grams(blocks: DataFrame) -> DataFrame:
+    """The different n-grams of each block: (block, half, gram)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, k, texts in zip(*batch.columns):
+                runs = [np.unique(codes) for codes in gram_runs(unpacked(texts.as_py()))]
+                grams = np.unique(np.concatenate([np.zeros(0, np.int64), *runs]))
+                names = pa.repeat(block, len(grams))
+                yield pa.RecordBatch.from_arrays([names, pa.repeat(k, len(grams)), pa.array(grams)], names=["block", "half", "gram"])
 
+    return blocks.select("block", "half", "texts").mapInArrow(run, "block long, half int, gram long")
 
-def perplexities(docs: DataFrame, model: np.ndarray, keep: dict, text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` and the ``perplexity`` per character of each document (null without text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def make():
-        table = shared.value
+def perplexities(docs: DataFrame, model: dict[int, tuple[DataFrame, DataFrame]], keep: list[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` and the ``perplexity`` per character of each document (null without text).
+
+    Each text is scored by the model of the half that it is not in.
+    """
+    blocks = staged(text_blocks(docs, keep, text_col), "text-blocks")
+    asked = staged(block_grams(blocks), "block-ngrams")
+    known = staged(probabilities(asked.select("half", "gram").distinct(), model), "ngram-probabilities")
+    answers = asked.join(known, ["half", "gram"]).select("block", "gram", F.ln("p").cast("float").alias("log_p"))
+
+    def score(block: pa.Table, answer: pa.Table) -> pa.Table:
+        grams, logs = answer["gram"].to_numpy(), answer["log_p"].to_numpy()
+        order = np.argsort(grams)
+        grams, logs = grams[order], logs[order]
 
         def perplexity(text: str | None) -> float | None:
-            return float(np.exp(-table[gram_codes(text)].mean(dtype=np.float64))) if text else None
+            return float(np.exp(-logs[np.searchsorted(grams, gram_codes(text))].mean(dtype=np.float64))) if text else None
 
-        return lambda texts: [pa.array([perplexity(t.as_py()) for t in texts], pa.float64())]
+        rows = block["rows"].combine_chunks().flatten()
+        found = [perplexity(t) for texts in block["texts"] for t in unpacked(texts.as_py())]
+        return pa.table([*rows.flatten(), pa.array(found, pa.float64())], names=[*keep, "perplexity"])
 
-    return map_texts(docs, keep, F.col(text_col), "perplexity double", make)
+    schema = docs.select(*keep, F.lit(None).cast("double").alias("perplexity")).schema
+    left = blocks.select("block", "rows", "texts").groupBy("block")
+    return left.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def classify(
@@ -175,13 +253,8 @@ def classify(
     """
     ids = staged(trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct(), "trusted")
     good = broadcast_if_small(ids)
-    texts = docs.join(good, docs[id_col] == good["_trusted"], "left_semi")
-    keep = {id_col: F.col(id_col), lang_col: F.col(lang_col)}
-    parts = [
-        perplexities(docs.where(half(text_col) == k), train(texts.where(half(text_col) != k), text_col), keep, text_col)
-        for k in (0, 1)
-    ]
-    scored = staged(parts[0].unionByName(parts[1]), "perplexities")
+    model = train(docs.join(good, docs[id_col] == good["_trusted"], "left_semi"), text_col)
+    scored = staged(perplexities(docs, model, [id_col, lang_col], text_col), "perplexities")
     known = scored.join(good, scored[id_col] == good["_trusted"], "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 100_000)
     overall = known.agg(limit).first()[0]
