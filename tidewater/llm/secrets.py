@@ -1,9 +1,10 @@
 """Find credentials in texts: known shapes, and random strings that a tokenizer cannot compress.
 
 Ordinary words, names and paths take few tokens per character under a vocabulary learned
-from text. A random key does not: it breaks into pieces of one or two characters. A long
-run of key characters with a low characters-per-token ratio is therefore reported, unless
-it is a digest or identifier of a well-known form.
+from text. A random key does not: it breaks into pieces of one or two characters. In long
+runs of key characters, each stretch with a low characters-per-token ratio is therefore
+reported, whatever readable text surrounds it, unless it is a digest or identifier of a
+well-known form.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -30,7 +33,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
 
-#: Runs long enough to judge by their tokens.
+#: Characters that are judged together by their tokens.
+STRETCH = 20
+#: Runs long enough to judge.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: MD5, SHA-1, SHA-2 digests; UUIDs; numbers with separators (dates, phone and order numbers).
 KNOWN_FORMS = re.compile(
@@ -38,6 +43,12 @@ KNOWN_FORMS = re.compile(
     r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9/_=+-]+)",
     re.I | re.A,
 )
+#: Digests and UUIDs as a part of a run, such as in a path.
+KNOWN_PART = re.compile(
+    r"(?<![0-9a-z])(?:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+    r"|[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32})(?![0-9a-z])",
+    re.I | re.A,
+)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded at once, so that a run of any length takes time in proportion.
 BLOCK = 1024
@@ -50,9 +61,41 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def chars_per_token(run: str, encoding: tiktoken.Encoding) -> float:
+def token_ends(run: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Where each token of an ASCII string ends, after a leading 0."""
     blocks = [run[i : i + BLOCK] for i in range(0, len(run), BLOCK)]
-    return len(run) / sum(len(encoding.encode_ordinary(b)) for b in blocks)
+    lengths = (len(encoding.decode_single_token_bytes(t)) for b in blocks for t in encoding.encode_ordinary(b))
+    return list(accumulate(lengths, initial=0))
+
+
+def random_stretches(run: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[tuple[int, int]]:
+    """(start, end) of the parts with too few characters per token: all of the run, or
+    else the joined stretches of ``STRETCH`` characters, up to whole tokens."""
+    ends = token_ends(run, encoding)
+    if len(run) < max_ratio * (len(ends) - 1):
+        return [(0, len(run))]
+    found, last = [], 0
+    for first, start in enumerate(ends):
+        while last < len(ends) and ends[last] < start + STRETCH:
+            last += 1
+        if last == len(ends):
+            break
+        if ends[last] - start < max_ratio * (last - first):
+            if found and start <= found[-1][1]:
+                start = found.pop()[0]
+            found.append((start, ends[last]))
+    return found
+
+
+def uncovered(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a range that no span covers."""
+    for s, e in sorted(spans):
+        if s < end and start < e:
+            if start < s:
+                yield start, s
+            start = e
+    if start < end:
+        yield start, end
 
 
 def spans_in(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[tuple[str, int, int]]:
@@ -60,12 +103,17 @@ def spans_in(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[t
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = [(s, e) for _, s, e in found]
     for m in CANDIDATE.finditer(text):
-        if KNOWN_FORMS.fullmatch(m[0]) or any(s < m.end() and m.start() < e for _, s, e in known):
+        if KNOWN_FORMS.fullmatch(m[0]):
             continue
-        if chars_per_token(m[0], encoding) < max_ratio:
-            found.append(("random", *m.span()))
+        parts = [p.span() for p in KNOWN_PART.finditer(text, *m.span())]
+        for start, end in uncovered(*m.span(), known + parts):
+            if end - start < STRETCH:
+                continue
+            for s, e in random_stretches(text[start:end], encoding, max_ratio):
+                if not KNOWN_FORMS.fullmatch(text, start + s, start + e):
+                    found.append(("random", start + s, start + e))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
@@ -79,7 +127,7 @@ def find_secrets(
     """Secrets per document: the id and ``spans``, an array of (kind, start, end).
 
     Kinds: ``assign`` (a value given to a password-like name), ``access`` (an access key
-    id), ``hex`` (a long hexadecimal run) and ``random`` (a run with fewer than
+    id), ``hex`` (a long hexadecimal run) and ``random`` (a stretch with fewer than
     ``max_chars_per_token`` characters per token that no other kind covers). Offsets
     count code points, the end is exclusive. ``ranks_file`` is a tiktoken rank file, by
     default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
