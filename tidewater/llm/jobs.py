@@ -22,6 +22,7 @@ from tidewater.llm import (
     token_counts,
 )
 from tidewater.llm.texts import read_documents
+from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_parquet_table
 
 
@@ -43,9 +44,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of each document, with at most 64 MB of text in each shard."""
-    docs = read_documents(spark, root)
-    return shards.assign_shards(docs).select("doc_id", "shard", "n_bytes", "shard_bytes")
+    """Write the documents into shards of at most 64 MB of text; the shard of each, as stored."""
+    sharded = shards.assign_shards(read_documents(spark, root))
+    path = fresh_dir(spark, "corpus-shards")
+    shards.write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
+    return stored.select("doc_id", "shard", "n_bytes", "shard_bytes")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
