@@ -20,6 +20,7 @@ from tidewater.llm import (
     shards,
     simhash,
     token_counts,
+    toxicity,
 )
 from tidewater.llm.texts import read_documents
 from tidewater.session import fresh_dir
@@ -86,3 +87,11 @@ def perplexity_filter(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of each document and whether the quality rules keep it."""
     return quality_rules.quality_report(read_documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, learned without the quarter of documents that is held out for judging it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_parquet_table(spark, root, "labels").where(~held_out)
+    scored = toxicity.toxicity(read_documents(spark, root), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
