@@ -13,6 +13,7 @@ which are scored by a model that has not seen them.
 from __future__ import annotations
 
 import random
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import broadcast_if_small, staged
+from tidewater.session import fresh_dir
 
 #: Characters are UTF-16 units, so that an n-gram of four fills a 64-bit integer exactly.
 ORDER = 4
@@ -28,7 +30,7 @@ UNIT_BITS = 16
 UNITS = 1 << UNIT_BITS
 #: Characters scored together: the more, the fewer n-grams per character go to the model and
 #: back. A longer text is a block of its own.
-BLOCK = 16_000_000
+BLOCK = 8_000_000
 #: N-grams sorted at once.
 RUN = 2_000_000
 
@@ -207,9 +209,14 @@ def block_grams(blocks: DataFrame) -> DataFrame:
 def perplexities(docs: DataFrame, model: dict[int, tuple[DataFrame, DataFrame]], keep: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``keep`` and the ``perplexity`` per character of each document (null without text).
 
-    Each text is scored by the model of the half that it is not in.
+    Each text is scored by the model of the half that it is not in. Texts are stored bucketed
+    by block, so that they stay where they are while probabilities come to them.
     """
-    blocks = staged(text_blocks(docs, keep, text_col), "text-blocks")
+    spark, table = docs.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = text_blocks(docs, keep, text_col).write.format("parquet").bucketBy(buckets, "block")
+    stored.option("path", fresh_dir(spark, "text-blocks")).saveAsTable(table)
+    blocks = spark.table(table)
     asked = staged(block_grams(blocks), "block-ngrams")
     known = staged(probabilities(asked.select("half", "gram").distinct(), model), "ngram-probabilities")
     answers = asked.join(known, ["half", "gram"]).select("block", "gram", F.ln("p").cast("float").alias("log_p"))
@@ -228,7 +235,9 @@ def perplexities(docs: DataFrame, model: dict[int, tuple[DataFrame, DataFrame]],
 
     schema = docs.select(*keep, F.lit(None).cast("double").alias("perplexity")).schema
     left = blocks.select("block", "rows", "texts").groupBy("block")
-    return left.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    scored = staged(left.cogroup(answers.groupBy("block")).applyInArrow(score, schema), "perplexities")
+    spark.sql(f"DROP TABLE {table}")
+    return scored
 
 
 def classify(
@@ -254,7 +263,7 @@ def classify(
     ids = staged(trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct(), "trusted")
     good = broadcast_if_small(ids)
     model = train(docs.join(good, docs[id_col] == good["_trusted"], "left_semi"), text_col)
-    scored = staged(perplexities(docs, model, [id_col, lang_col], text_col), "perplexities")
+    scored = perplexities(docs, model, [id_col, lang_col], text_col)
     known = scored.join(good, scored[id_col] == good["_trusted"], "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 100_000)
     overall = known.agg(limit).first()[0]
