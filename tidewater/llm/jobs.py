@@ -46,10 +46,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
     """Write the documents into shards of at most 64 MB of text; the shard of each, as stored."""
-    sharded = shards.assign_shards(read_documents(spark, root))
-    path = fresh_dir(spark, "corpus-shards")
-    shards.write_shards(sharded, path)
-    stored = spark.read.schema(sharded.schema).parquet(path)
+    stored = shards.write_shards(read_documents(spark, root), fresh_dir(spark, "corpus-shards"))
     return stored.select("doc_id", "shard", "n_bytes", "shard_bytes")
 
 

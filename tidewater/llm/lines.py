@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from tidewater.llm.texts import staged
+from tidewater.llm.texts import spare_name, staged
 from tidewater.session import ensure_checkpoint_dir
 
 
@@ -153,12 +153,11 @@ def apply_keep_bitmaps(
     Adds ``n_lines`` (before dropping) and ``n_dropped``, which replace columns of these
     names. A text that loses nothing is unchanged, a null one included.
     """
-    found = bitmaps.select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("keep").alias("_keep")
-    )
     rows = docs.drop("n_lines", "n_dropped")
-    joined = rows.join(found, rows[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(rows[text_col]) == found["_hash"]), "left")
-    kept = joined.drop("_id", "_hash")
+    names = [spare_name(rows, n) for n in ("_id", "_hash", "_keep")]
+    found = bitmaps.select(*[F.col(c).alias(n) for c, n in zip((id_col, "text_hash", "keep"), names)])
+    same = rows[id_col].eqNullSafe(found[names[0]]) & (F.xxhash64(rows[text_col]) == found[names[1]])
+    kept = rows.join(found, same, "left").drop(*names[:2])
     columns = kept.columns[:-1]
     at = columns.index(text_col)
     schema = StructType([*kept.schema.fields[:-1], *StructType.fromDDL("n_lines long, n_dropped long").fields])

@@ -33,8 +33,9 @@ BLANK = "▁"  # stands for a blank in pieces
 #: Texts of more characters are cut into chunks of this many.
 GIANT = 100_000
 CHUNK = 16_384
-#: Words and piece pairs remembered per Python process.
-REMEMBERED = 500_000
+#: Words, or piece pairs, remembered per Python process: some 15 MB at most, since longer words are not.
+REMEMBERED = 100_000
+REMEMBERED_CHARS = 30
 
 #: A piece as (start, end) in the text.
 Span = tuple[int, int]
@@ -77,7 +78,9 @@ class Codec:
         for word in marked.split(" "):
             if (ids := words.get(word)) is None:
                 new = self.model.encode(word)
-                ids = words[word] = np.array(new[1:] if word[:1] == "\n" else new, np.int32).tobytes()
+                ids = np.array(new[1:] if word[:1] == "\n" else new, np.int32).tobytes()
+                if len(word) <= REMEMBERED_CHARS:
+                    words[word] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -235,6 +238,19 @@ def model_path(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def ids_array(ids: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *[len(i) // 4 for i in ids]], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _giants(docs: DataFrame, columns: Sequence[str], text: Column, path: str, giant: int) -> DataFrame:
+    """The named columns and ``token_ids`` of the texts of more than ``giant`` characters."""
+    kept = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    giants = docs.where(F.length(text) > giant).select(kept.alias("row"), text.alias("text"))
+    encoded = _encode_giants(staged(giants.withColumn("key", F.expr("uuid()")), "giant-texts"), path)
+    return encoded.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(columns)], "token_ids")
+
+
 def encode(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -250,25 +266,15 @@ def encode(
     parallel chunks. One row per input row, repeated rows included; null and empty texts
     have no ids; a null id is passed through; columns not named are ignored.
     """
-    path = model_path(model_file)
+    path, columns = model_path(model_file), [id_col, *extra]
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def make():
         encode_text = codec(path).encode
+        return lambda texts: [ids_array([encode_text(t.as_py()) for t in texts])]
 
-        def work(texts: pa.Array) -> list:
-            ids = [encode_text(t) for t in texts.to_pylist()]
-            offsets = np.cumsum([0, *[len(i) // 4 for i in ids]], dtype=np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
-
-        return work
-
-    columns = [id_col, *extra]
     short = map_texts(docs.where(F.length(text) <= giant), {c: F.col(c) for c in columns}, text, "token_ids array<int>", make)
-    kept = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
-    giants = docs.where(F.length(text) > giant).select(kept.alias("row"), text.alias("text"))
-    encoded = _encode_giants(staged(giants.withColumn("key", F.expr("uuid()")), "giant-texts"), path)
-    return short.union(encoded.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(columns)], "token_ids"))
+    return short.union(_giants(docs, columns, text, path, giant))
 
 
 def decode(encoded: DataFrame, ids_col: str = "token_ids", model_file: str | None = None) -> DataFrame:
@@ -291,18 +297,32 @@ def decode(encoded: DataFrame, ids_col: str = "token_ids", model_file: str | Non
     return source.mapInArrow(run, schema)
 
 
-def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def round_trip(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_file: str | None = None, giant: int = GIANT
+) -> DataFrame:
     """Encode documents and decode them again.
 
     Returns the id, ``n_tokens``, ``restored`` (whether decoding gave the text back) and
     ``token_ids``. See ``encode`` for odd rows; a null text restores as the empty one.
     """
-    rows = docs.select(id_col, text_col, F.xxhash64(blanks_restored(F.col(text_col))).alias("_hash"))
-    decoded = decode(encode(rows, id_col, text_col, extra=["_hash"]))
-    restored = F.xxhash64("decoded") == F.col("_hash")
-    return decoded.select(id_col, F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")
+    path = model_path(model_file)
+    text = F.coalesce(F.col(text_col), F.lit(""))
 
+    def make():
+        own = codec(path)
+
+        def work(texts: pa.Array) -> list:
+            found, same = [], []
+            for t in texts:
+                t = t.as_py()
+                found.append(own.encode(t))
+                same.append(own.decode(np.frombuffer(found[-1], np.int32).tolist()) == t.replace(BLANK, " "))
+            return [pa.array(same), ids_array(found)]
+
+        return work
 
-def blanks_restored(text: Column) -> Column:
-    """What decoding gives for an encoded text."""
-    return F.replace(F.coalesce(text, F.lit("")), F.lit(BLANK), F.lit(" "))
+    short = map_texts(docs.where(F.length(text) <= giant), {id_col: F.col(id_col)}, text, "restored boolean, token_ids array<int>", make)
+    hashed = docs.select(F.col(id_col), text.alias("_text"), F.xxhash64(F.replace(text, F.lit(BLANK), F.lit(" "))).alias("_hash"))
+    giants = decode(_giants(hashed, [id_col, "_hash"], F.col("_text"), path, giant), model_file=model_file)
+    checked = giants.select(id_col, (F.xxhash64("decoded") == F.col("_hash")).alias("restored"), "token_ids")
+    return short.union(checked).select(id_col, F.size("token_ids").cast("long").alias("n_tokens"), "restored", "token_ids")

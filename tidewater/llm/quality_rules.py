@@ -19,6 +19,11 @@ from tidewater.llm.texts import let, words_of
 #: Texts on which cost and selectivity are measured, and the most characters that one of them has.
 SAMPLE_ROWS = 500
 SAMPLE_CHARS = 20_000
+#: How often each rule is timed, over how many copies of the sample.
+TIMES = 2
+COPIES = 8
+#: Differences below this are noise.
+LEAST_SECONDS = 0.01
 WINDOW = 3
 
 
@@ -98,6 +103,8 @@ RULES = (
 def order_by_yield(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text", rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules ordered by rejections per second on a sample of ``rows`` documents.
 
+    A rule's time is the shortest of several runs over copies of the sample, less that of a
+    rule that does nothing, so that it does not tell how long Spark takes to start a job.
     Spark reads only as many partitions as the sample needs. Very long texts are left out
     of it, which bounds its size.
     """
@@ -106,11 +113,22 @@ def order_by_yield(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text
     sample = docs.sparkSession.createDataFrame(first, "text string").withColumn("words", words_of(F.col("text"))).persist()
     try:
         sample.count()
+        copies = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
+
+        def timed(rejects: Column) -> tuple[float, int]:
+            runs = []
+            for _ in range(TIMES):
+                began = time.perf_counter()
+                rejected = copies.agg(F.count_if(rejects)).first()[0]
+                runs.append((time.perf_counter() - began, rejected))
+            return min(runs)
+
+        timed(F.col("copy") < 0)
+        idle, _ = timed(F.col("copy") < 0)
         measured = []
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects(F.col("text"), F.col("words")))).first()[0]
-            measured.append((rejected / (time.perf_counter() - began), rule))
+            seconds, rejected = timed(rule.rejects(F.col("text"), F.col("words")))
+            measured.append((rejected / max(seconds - idle, LEAST_SECONDS), rule))
     finally:
         sample.unpersist()
     return [rule for _, rule in sorted(measured, key=lambda m: -m[0])]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -87,9 +88,19 @@ def random_stretches(run: str, encoding: tiktoken.Encoding, max_ratio: float) ->
     return found
 
 
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What spans cover together, as ranges that do not overlap, in order."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
+
+
 def uncovered(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The parts of a range that no span covers."""
-    for s, e in sorted(spans):
+    """The parts of a range that none of the ordered spans covers."""
+    for s, e in spans:
         if s < end and start < e:
             if start < s:
                 yield start, s
@@ -103,12 +114,14 @@ def spans_in(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[t
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = [(s, e) for _, s, e in found]
+    known = joined([(s, e) for _, s, e in found])
+    starts, ends = [s for s, _ in known], [e for _, e in known]
     for m in CANDIDATE.finditer(text):
         if KNOWN_FORMS.fullmatch(m[0]):
             continue
         parts = [p.span() for p in KNOWN_PART.finditer(text, *m.span())]
-        for start, end in uncovered(*m.span(), known + parts):
+        near = known[bisect_right(ends, m.start()) : bisect_left(starts, m.end())]
+        for start, end in uncovered(*m.span(), joined(near + parts)):
             if end - start < STRETCH:
                 continue
             for s, e in random_stretches(text[start:end], encoding, max_ratio):

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import broadcast_if_small, staged
+from tidewater.llm.texts import broadcast_if_small, spare_name, staged
 
 HASH_BITS = 64
 #: Bits by which prefixes that are too large are looked at again.
@@ -65,6 +65,26 @@ def shard_directory(sizes: DataFrame, limit: int) -> DataFrame:
         top, depth = depth, min(HASH_BITS - 1, depth + STEP)
 
 
+def _assigned(docs: DataFrame, id_col: str, text_col: str, max_bytes: int) -> tuple[DataFrame, int]:
+    """See ``assign_shards``; also the number of shards."""
+    kept = docs.drop("shard", "n_bytes", "shard_bytes")
+    hashed, depth, leading = (spare_name(kept, n) for n in ("_hash", "_depth", "_prefix"))
+    rows = kept.select(
+        "*",
+        F.xxhash64(id_col, text_col).alias(hashed),
+        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
+    )
+    sizes = staged(rows.select(F.col(hashed).alias("hash"), F.col("n_bytes").alias("bytes")), "text-sizes")
+    directory = staged(shard_directory(sizes, max_bytes), "shards")
+    counts = {r[0]: r[1] for r in directory.groupBy("depth").count().collect()}  # 64 at most
+    names = F.when(F.col("depth") == 0, "all").otherwise(F.lpad(F.conv("prefix", 10, 2), F.col("depth"), F.lit("0")))
+    shards = directory.select(F.col("depth").alias(depth), F.col("prefix").alias(leading), names.alias("shard"), "shard_bytes")
+    placed = rows.withColumn(depth, F.explode(F.array(*map(F.lit, counts)) if counts else F.array(F.lit(0))))
+    placed = placed.withColumn(leading, prefix(F.col(hashed), F.col(depth)))
+    found = placed.join(broadcast_if_small(shards), [depth, leading])
+    return found.drop(hashed, depth, leading), sum(counts.values())
+
+
 def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = 64 << 20) -> DataFrame:
     """``docs`` with the shard of each row and its size.
 
@@ -75,24 +95,17 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null and empty texts have no bytes; null ids are hashed like any other; an empty
     table stays empty.
     """
-    rows = docs.drop("shard", "n_bytes", "shard_bytes", "_hash").select(
-        "*",
-        F.xxhash64(id_col, text_col).alias("_hash"),
-        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-    )
-    sizes = staged(rows.select(F.col("_hash").alias("hash"), F.col("n_bytes").alias("bytes")), "text-sizes")
-    directory = staged(shard_directory(sizes, max_bytes), "shards")
-    depths = [r[0] for r in directory.select("depth").distinct().collect()]  # 64 at most
-    names = F.when(F.col("depth") == 0, "all").otherwise(F.lpad(F.conv("prefix", 10, 2), F.col("depth"), F.lit("0")))
-    shards = directory.select(
-        F.col("depth").alias("_depth"), F.col("prefix").alias("_prefix"), names.alias("shard"), "shard_bytes"
-    )
-    placed = rows.withColumn("_depth", F.explode(F.array(*map(F.lit, depths)) if depths else F.array(F.lit(0))))
-    placed = placed.withColumn("_prefix", prefix(F.col("_hash"), F.col("_depth")))
-    found = placed.join(broadcast_if_small(shards), ["_depth", "_prefix"])
-    return found.drop("_depth", "_prefix", "_hash")
+    return _assigned(docs, id_col, text_col, max_bytes)[0]
+
 
+def write_shards(
+    docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = 64 << 20
+) -> DataFrame:
+    """Write each shard of ``assign_shards`` as one Parquet file, in a folder ``shard=...``.
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard of ``assign_shards`` as one Parquet file, in a folder ``shard=...``."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    There are as many writing tasks as shards, so that a task holds few of them at any
+    corpus size. Returns the stored rows.
+    """
+    sharded, shards = _assigned(docs, id_col, text_col, max_bytes)
+    sharded.repartition(max(shards, 1), "shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)

@@ -34,6 +34,20 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def keyed(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a unique number for each row, and the name of that column."""
+    key = spare_name(df, "row_number")
+    return staged(df.withColumn(key, F.monotonically_increasing_id()), purpose), key
+
+
 def map_texts(
     docs: DataFrame,
     keep: dict[str, Column],
