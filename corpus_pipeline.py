@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, root)`` and works on all documents that the one before
 it kept; ``run`` writes each result to the shared folder before the next stage reads it.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. Documents without an id and
+repeated rows are rows like any other: the stages drop rows by a number that they store with them.
+Null and empty texts have too few words for the first stage. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import contamination, lines, pieces, quality_rules, simhash
-from tidewater.llm.texts import read_documents, send_package, staged
+from tidewater.llm.texts import keyed, read_documents, send_package, staged
 from tidewater.sources.tables import read_parquet_table
 
 
@@ -28,17 +30,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the first stored document of each group of near duplicates."""
     send_package(spark)
-    repeats = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(staged(repeats, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    rows, key = keyed(docs, "numbered-documents")
+    repeats = simhash.near_duplicates(rows, key).where(F.col(key) != F.col("component_id")).select(key)
+    return rows.join(staged(repeats, "near-duplicates"), key, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = contamination.contained_items(docs, read_parquet_table(spark, root, "benchmark"))
-    leaks = staged(found.select("doc_id").distinct(), "contaminated")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows, key = keyed(docs, "numbered-documents")
+    found = contamination.contained_items(rows, read_parquet_table(spark, root, "benchmark"), key)
+    leaks = staged(found.select(key).distinct(), "contaminated")
+    return rows.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
