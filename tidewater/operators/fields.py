@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +20,10 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def sql_step(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL over named DataFrames, referenced as ``{name}`` placeholders.
+def sql_step(spark: SparkSession, query: str, values: Mapping[str, object] | None = None, **frames: DataFrame) -> DataFrame:
+    """Run SQL over named DataFrames, referenced as ``{name}``, and named ``values``, as ``:name``.
 
     The frames are bound for this statement only, so no temporary view names leak
-    into the session.
+    into the session. A value is never read as SQL, whatever it holds.
     """
-    return spark.sql(query, **frames)
+    return spark.sql(query, args=dict(values or {}), **frames)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.topk import top_k
@@ -144,6 +144,24 @@ class Rule:
 DEFAULT_ZONE_RULES = (Rule("ColumnCount > 0", "column_count"),)
 
 
+def observable(rules: Sequence[Rule]) -> dict[str, Column]:
+    """The metrics of ``rules`` that can be collected while rows are written, by name.
+
+    Distinct rows cannot, so rules against duplicates have none.
+    """
+    found = {"rows": F.count(F.lit(1))}
+    return found | {f"null_{r.column}": F.count_if(F.col(r.column).isNull()) for r in rules if r.kind == "complete"}
+
+
+def observed_outcomes(rules: Sequence[Rule], width: int, metrics: Mapping[str, int]) -> list[tuple[str, int, bool]]:
+    """(rule, metric, passed) from the number of columns and the metrics of ``observable``."""
+    found = []
+    for r in rules:
+        metric = {"column_count": width, "row_count": metrics["rows"]}.get(r.kind, metrics.get(f"null_{r.column}"))
+        found.append((r.name, metric, metric <= r.threshold if r.kind == "complete" else metric > r.threshold))
+    return found
+
+
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its ``metric`` and whether it ``passed``.
 

@@ -6,6 +6,7 @@ of a landing file, with its path and line number.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Sequence
 
@@ -23,6 +24,7 @@ from tidewater.schemas import (
     STEP_TRAINER_SCHEMA,
 )
 from tidewater.session import fresh_dir, shared_dir
+from tidewater.sinks.catalog import write_with_layout
 from tidewater.sinks.csv import write_quoted_csv
 from tidewater.sinks.zones import write_zone
 from tidewater.sources import inventory
@@ -34,9 +36,11 @@ from tidewater.sources.json_records import (
     load_prefixes,
     manifest_entries,
     parse_json_records,
+    read_json_paths,
     register_json_table,
     select_manifest_files,
     stage_parsed,
+    write_json_paths,
 )
 from tidewater.sources.lines import under
 from tidewater.sources.tables import read_parquet_table
@@ -87,6 +91,24 @@ def staging_events_load(spark: SparkSession, root: str) -> DataFrame:
     return accepted
 
 
+def event_json_paths_load(spark: SparkSession, root: str, paths_file: str | None = None) -> DataFrame:
+    """Staging rows of the JSON event logs, with the columns filled as a JSON-paths file says.
+
+    The nth path of the file fills the nth column, whatever its name; a file with more or
+    fewer paths than columns fails the load. Without ``paths_file`` one that names each column in
+    its place is written and used. The rejects are available as the view
+    ``event_json_paths_rejects``.
+    """
+    if paths_file is None:
+        paths_file = fresh_dir(spark, "event_json_paths")
+        write_json_paths(spark, STAGING_EVENTS_SCHEMA, paths_file)
+    lines = under(_lines(spark, root), EVENT_LOGS)
+    paths = read_json_paths(spark, paths_file)
+    accepted, rejects = load_json_records(lines, STAGING_EVENTS_SCHEMA, ERROR_BUDGET, "event_json_paths", paths)
+    _error_report(rejects).createOrReplaceTempView("event_json_paths_rejects")
+    return accepted
+
+
 def staging_songs_load(spark: SparkSession, root: str) -> DataFrame:
     """Typed staging rows of the song files, within an error budget of 10,000 rejects."""
     accepted, _ = load_json_records(
@@ -213,6 +235,35 @@ def landing_tables_publish(spark: SparkSession, root: str) -> DataFrame:
     return union_all(reports)
 
 
+#: Landing folders with JSON lines.
+JSON_FOLDERS = ("log_data", "song_data", "customer/landing", "accelerometer/landing", "step_trainer/landing")
+
+
+def landing_tables_inferred(spark: SparkSession, root: str, folders: Sequence[str] = JSON_FOLDERS) -> DataFrame:
+    """Store each JSON landing folder as a table ``inferred.<folder>`` whose columns its records decide.
+
+    Returns a row per folder and column with its type, the rows that hold a value and all rows.
+    A folder without any key has no table.
+    """
+    lines = _lines(spark, root)
+    folder = F.coalesce(*[F.when(F.startswith("path", F.lit(f"{f}/")), f) for f in folders])
+    placed = lines.select(folder.alias("folder"), "body").where("folder is not null")
+    columns: dict[str, list[tuple[str, str, list[str]]]] = {}
+    for r in inventory.inferred_columns(placed).orderBy("folder", "column_name").collect():  # a row per column
+        columns.setdefault(r["folder"], []).append((r["column_name"], r["data_type"], r["keys"]))
+    reports = []
+    for name, found in columns.items():
+        table = re.sub(r"\W", "_", name)
+        rows = inventory.inferred_rows(placed.where(F.col("folder") == name), found)
+        stored = write_with_layout(rows, "inferred", table, fresh_dir(spark, f"inferred_{table}"), style="even")
+        filled = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.count(f"`{c}`").alias("filled")) for c, kind, _ in found])
+        counted = stored.agg(filled.alias("columns"), F.count(F.lit(1)).alias("row_count"))
+        reports.append(counted.select(F.lit(name).alias("folder"), F.inline("columns"), "row_count"))
+    if not reports:
+        return spark.createDataFrame([], "folder string, column_name string, data_type string, filled bigint, row_count bigint")
+    return union_all(reports)
+
+
 def landing_customers_read(spark: SparkSession, root: str) -> DataFrame:
     """Customer landing JSON as a typed table (keys in any case), stored in the catalog."""
     lines = under(_lines(spark, root), "customer/landing/")

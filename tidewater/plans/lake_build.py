@@ -1,6 +1,6 @@
 """The lake promotion job: landing tables to trusted and curated zones and the training table.
 
-Each zone is checked with the zone rule set before it is written; the outcome is
+Each zone is checked with the zone rule set while it is written; the outcome is
 recorded, never used to block the write. Zones are written as JSON catalog tables
 and a rerun overwrites them, so counts never grow on a second run.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import quality
@@ -28,19 +28,31 @@ def check_and_write_zone(
     table: str,
     rules: Sequence[Rule] = DEFAULT_ZONE_RULES,
 ) -> tuple[DataFrame, DataFrame]:
-    """Evaluate ``rules`` on ``zone`` and record the outcome, then write the zone.
+    """Write a zone and record how it does by ``rules``, from metrics collected in the write itself.
 
-    Outcomes are appended to ``database.zone_checks`` (one row per rule and zone,
-    with the run and time) before the zone is written; a failed rule is recorded, not enforced. Returns the
-    stored zone and the outcomes.
+    Outcomes are appended to ``database.zone_checks`` (one row per rule and zone, with the run
+    and time) once the rows are written, but before the catalog shows them. A failed rule is
+    recorded, not enforced. Only rules against duplicates need a pass of their own. Returns
+    the stored zone and the outcomes.
     """
-    outcomes = quality.evaluate_rules(zone, rules).select(
-        F.lit(table).alias("table_name"), "rule", "metric", "passed"
-    )
-    logged = outcomes.withColumns({"run_id": F.lit(uuid.uuid4().hex), "checked_at": F.current_timestamp()})
-    write_zone(logged, database, "zone_checks", f"{shared_dir(spark)}/tidewater/zone_checks/{database}", mode="append")
-    stored = write_zone(zone, database, table, fresh_dir(spark, table), mode="overwrite")
-    return stored, outcomes
+    apart = [r for r in rules if r.kind == "no_duplicates"]
+    observed = [r for r in rules if r not in apart]
+    watch = Observation()
+    watched = zone.observe(watch, *[metric.alias(name) for name, metric in quality.observable(observed).items()])
+    recorded: list[DataFrame] = []
+
+    def record() -> None:
+        found = quality.observed_outcomes(observed, len(zone.columns), watch.get)
+        outcomes = spark.createDataFrame(found, "rule string, metric bigint, passed boolean")
+        if apart:
+            outcomes = outcomes.union(quality.evaluate_rules(zone, apart))
+        outcomes = outcomes.select(F.lit(table).alias("table_name"), "rule", "metric", "passed")
+        logged = outcomes.withColumns({"run_id": F.lit(uuid.uuid4().hex), "checked_at": F.current_timestamp()})
+        write_zone(logged, database, "zone_checks", f"{shared_dir(spark)}/tidewater/zone_checks/{database}", mode="append")
+        recorded.append(outcomes)
+
+    stored = write_zone(watched, database, table, fresh_dir(spark, table), before_switch=record)
+    return stored, recorded[0]
 
 
 def lake_zones(

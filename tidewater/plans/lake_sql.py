@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the lake queries return."""
 
+from tidewater.schemas import CUSTOMER_COLUMNS, TRAINING_COLUMNS
+
 CUSTOMER_TRUSTED_SQL = """
 SELECT * FROM customer_landing WHERE sharewithresearchasofdate IS NOT NULL
 """
@@ -101,3 +103,38 @@ UNION ALL SELECT 'RowCount > 0', n, n > 0 FROM m
 UNION ALL SELECT 'IsComplete email', null_email, null_email = 0 FROM m
 UNION ALL SELECT 'NoDuplicateRows', n - d, n - d = 0 FROM m
 """
+
+# The daily training zone after its default runs: days before 2021-03-15 have no magnitude.
+TRAINING_ZONE_DAILY_SQL = f"""
+SELECT CAST(epoch_ms(sensorreadingtime) AS DATE) AS day, *,
+  CASE WHEN epoch_ms(sensorreadingtime) >= TIMESTAMP '2021-03-15' THEN sqrt(x * x + y * y + z * z) END AS magnitude
+FROM ({MACHINE_LEARNING_CURATED_SQL})
+"""
+
+FRIENDS_ACTIVITY_SQL = """
+SELECT a."user", CAST(epoch_ms(a."timestamp") AS DATE) AS day, count(DISTINCT a."timestamp") AS readings,
+  count(DISTINCT a."timestamp" // 1000) AS active_seconds
+FROM accelerometer_landing a
+WHERE a."user" IN (
+  SELECT email FROM customer_landing
+  WHERE sharewithfriendsasofdate IS NOT NULL AND email <> 'fleet.demo@stepkit.test')
+GROUP BY ALL
+"""
+
+
+def _fields_sql(zone: str, sql: str, columns: tuple[str, ...]) -> str:
+    held = " UNION ALL ".join(f"SELECT '{c}' AS field, count(\"{c}\") AS records FROM zone" for c in columns)
+    return f"SELECT '{zone}' AS table_name, * FROM (WITH zone AS ({sql}) {held}) WHERE records > 0"
+
+
+_ZONES = {
+    "customer_trusted": (CUSTOMER_TRUSTED_SQL, CUSTOMER_COLUMNS),
+    "accelerometer_trusted": (ACCELEROMETER_TRUSTED_SQL, ("user", "timestamp", "x", "y", "z")),
+    "customers_curated": (CUSTOMERS_CURATED_SQL, CUSTOMER_COLUMNS),
+    "step_trainer_trusted": (STEP_TRAINER_TRUSTED_SQL, ("sensorreadingtime", "serialnumber", "distancefromobject")),
+    "machine_learning_curated": (MACHINE_LEARNING_CURATED_SQL, TRAINING_COLUMNS),
+}
+# In a clean lake every field that holds a value is a permitted one.
+PUBLISHED_FIELD_AUDIT_SQL = (
+    "SELECT *, TRUE AS permitted FROM (" + " UNION ALL ".join(_fields_sql(zone, *of) for zone, of in _ZONES.items()) + ")"
+)

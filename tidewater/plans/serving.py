@@ -32,6 +32,12 @@ def _keyed(rows: DataFrame, key: list[str], values: dict[str, F.Column], current
     return upsert_by_key(current, batch, key, list(ARRIVAL))
 
 
+def session_items(rows: DataFrame) -> DataFrame:
+    """Consolidated events as rows of the session-item table, with their arrival order."""
+    song = [F.col("song").alias("song_title"), F.col("length").cast("float").alias("song_length")]
+    return rows.select("sessionId", "itemInSession", "artist", *song, *ARRIVAL)
+
+
 def session_item_history(rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Artist, title and length (32-bit float) per (sessionId, itemInSession).
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.plans import serving
 from tidewater.plans.serving import ARRIVAL
 from tidewater.session import fresh_dir
-from tidewater.sinks.catalog import reset_tables, write_with_layout
+from tidewater.sinks.catalog import write_with_layout
+from tidewater.sinks.keyed import lookup_keyed, upsert_keyed, write_keyed
 from tidewater.sources.tables import read_parquet_table
 
 SERVING_DB = "serving"
@@ -30,7 +31,6 @@ def session_item_history(spark: SparkSession, root: str) -> DataFrame:
     bucket key, so the write adds no shuffle and a full-key lookup reads one bucket.
     """
     table = serving.session_item_history(_rows(spark, root))
-    reset_tables(spark, SERVING_DB, ["session_item_history"])
     return write_with_layout(
         table, SERVING_DB, "session_item_history", fresh_dir(spark, "session_item_history"),
         style="key", key=["sessionId", "itemInSession"], sort_by=["sessionId", "itemInSession"],
@@ -41,7 +41,6 @@ def session_item_history(spark: SparkSession, root: str) -> DataFrame:
 def user_session_history(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the user-session table, bucketed by (user, session), ordered by item."""
     table = serving.user_session_history(_rows(spark, root))
-    reset_tables(spark, SERVING_DB, ["user_session_history"])
     return write_with_layout(
         table, SERVING_DB, "user_session_history", fresh_dir(spark, "user_session_history"),
         style="key", key=["userId", "sessionId"], sort_by=["userId", "sessionId", "itemInSession"],
@@ -105,22 +104,29 @@ def session_item_upsert(spark: SparkSession, root: str, cutoff: str = "2021-03-1
     """Upsert the rows of log files dated after ``cutoff`` into a table built from the rest.
 
     The current table is built and stored from files dated on or before the cutoff;
-    the later files form the batch, which is upserted twice to show that a replay
-    changes nothing. Returns the stored table after the replay.
+    the later files form the batch. Only the parts of the table that hold its keys are
+    rewritten, and a replay changes nothing. Returns the stored table.
     """
     rows = _rows(spark, root)
     day = F.regexp_extract(F.col("log_file"), r"(\d{4}-\d{2}-\d{2})", 1)
     current = serving.session_item_history(rows.where(day <= F.lit(cutoff)))
-    batch = rows.where(day > F.lit(cutoff))
-    reset_tables(spark, SERVING_DB, ["session_item_upsert"])
-    stored = write_with_layout(
-        current, SERVING_DB, "session_item_upsert", fresh_dir(spark, "session_item_upsert"),
-        style="key", key="sessionId", sort_by=["sessionId", "itemInSession"],
-    )
-    for _ in range(2):
-        merged = serving.session_item_history(batch, current=stored)
-        stored = write_with_layout(
-            merged, SERVING_DB, "session_item_upsert", fresh_dir(spark, "session_item_upsert"),
-            style="key", key="sessionId", sort_by=["sessionId", "itemInSession"],
-        )
-    return stored
+    write_keyed(current, SERVING_DB, "session_item_upsert", ["sessionId", "itemInSession"])
+    batch = serving.session_items(rows.where(day > F.lit(cutoff)))
+    return upsert_keyed(batch, SERVING_DB, "session_item_upsert", ARRIVAL)
+
+
+def departures(events: DataFrame) -> DataFrame:
+    """The sessions in which a user cancelled or downgraded: (userId, sessionId)."""
+    left = (F.col("auth") == "Cancelled") | (F.col("page") == "Submit Downgrade")
+    return events.where(F.col("userId").isNotNull() & left).select("userId", "sessionId")
+
+
+def departure_session_songs(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """The songs of many user sessions at once, from the stored lookup table.
+
+    ``keys`` has (userId, sessionId), by default of the sessions in which someone cancelled or
+    downgraded. Only the parts of the table that hold these keys are read.
+    """
+    write_keyed(serving.user_session_history(_rows(spark, root)), SERVING_DB, "user_session_songs", ["userId", "sessionId"])
+    wanted = departures(read_parquet_table(spark, root, "listen_events")) if keys is None else keys
+    return lookup_keyed(spark, SERVING_DB, "user_session_songs", wanted)

@@ -59,3 +59,10 @@ SELECT userId, firstName, lastName FROM t, k WHERE t.song_title = k.title ORDER
 """
 
 SESSION_ITEM_UPSERT_SQL = SESSION_ITEM_HISTORY_SQL
+
+DEPARTURE_SESSION_SONGS_SQL = f"""
+SELECT * FROM ({USER_SESSION_HISTORY_SQL})
+WHERE (userId, sessionId) IN (
+  SELECT (userId, sessionId) FROM listen_events
+  WHERE userId IS NOT NULL AND (auth = 'Cancelled' OR page = 'Submit Downgrade'))
+"""

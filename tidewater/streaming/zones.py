@@ -4,30 +4,32 @@ Every stream keeps its checkpoint and output under the shared folder, in a
 location derived from the stream's name and its source path, so rerunning the
 same stream resumes where it stopped and a rerun with no new files adds nothing.
 
-De-duplication across batches uses Spark's streaming ``dropDuplicates``: the keys
-seen so far live in the state store (RocksDB on large clusters), so each new row
-is checked against all earlier batches without re-reading the zone.
+No stream keeps state that grows with its input. Rows that have to be distinct across all
+batches are compared with the stored zone, which is partitioned by day: a batch reads only
+the days that it brings. Upserts read and replace only the parts of a table that hold keys
+of the batch. A batch that is tried again finds its own rows and changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.keys import upsert_by_key
+from tidewater.functions.time import epoch_ms_to_date
 from tidewater.plans import lake, serving, warehouse
 from tidewater.plans.serving import ARRIVAL
-from tidewater.session import shared_dir
-
-VERSION_PREFIX = "v="
+from tidewater.session import path_exists, shared_dir
+from tidewater.sinks.keyed import open_keyed, upsert_keyed
 
 # Bumped whenever a stream's transformation or state changes shape, so a changed
 # stream starts from a new checkpoint instead of resuming incompatible state.
-STREAM_LOGIC_VERSION = 1
+STREAM_LOGIC_VERSION = 2
 
 
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
@@ -93,6 +95,44 @@ def append_zone(
     return spark.read.parquet(f"{loc}/output")
 
 
+def new_rows(batch: DataFrame, zone: str) -> DataFrame:
+    """The distinct rows of ``batch``, with their ``day``, that the zone at the path ``zone`` lacks."""
+    spark = batch.sparkSession
+    if not path_exists(spark, zone):
+        return batch.distinct()
+    days = [r[0] for r in batch.select("day").distinct().collect()]
+    stored = spark.read.schema(batch.schema).parquet(zone).where(F.col("day").isin(days))
+    return batch.subtract(stored.select(*batch.columns))
+
+
+def distinct_zone(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    transform: Callable[[DataFrame], DataFrame],
+    day: Column,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Like ``append_zone``, but a row is stored once however often and in whatever batch it comes.
+
+    ``day`` gives the day of a transformed row, by which the zone is partitioned; rows
+    without one share 1970-01-01.
+    """
+    loc = stream_location(spark, name, source)
+    zone = f"{loc}/zone"
+    dated = F.coalesce(day, F.lit(date(1970, 1, 1))).alias("day")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("*", dated).persist()
+        new_rows(rows, zone).write.mode("append").partitionBy("day").parquet(zone)
+        rows.unpersist()
+
+    stream = read_stream(spark, source, _schema_of(spark, source), max_files_per_trigger)
+    run_available(transform(stream).writeStream.foreachBatch(add).option("checkpointLocation", f"{loc}/checkpoint"))
+    none = transform(spark.read.parquet(source)).select("*", dated).limit(0)
+    return (spark.read.schema(none.schema).parquet(zone) if path_exists(spark, zone) else none).drop("day")
+
+
 def stream_customer_trusted(spark: SparkSession, customers: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the trusted customer zone current; repeats in the input stay, reprocessing adds none."""
     return append_zone(spark, "customer_trusted", customers, lake.customer_trusted, max_files_per_trigger)
@@ -110,9 +150,10 @@ def stream_accelerometer_trusted(
     )
 
     def transform(stream: DataFrame) -> DataFrame:
-        return stream.join(emails, "user", "left_semi").dropDuplicates()
+        return stream.join(emails, "user", "left_semi")
 
-    return append_zone(spark, "accelerometer_trusted", readings, transform, max_files_per_trigger)
+    day = epoch_ms_to_date("timestamp")
+    return distinct_zone(spark, "accelerometer_trusted", readings, transform, day, max_files_per_trigger)
 
 
 def stream_step_trainer_trusted(
@@ -122,59 +163,38 @@ def stream_step_trainer_trusted(
     serials = curated.select("serialnumber").where(F.col("serialnumber").isNotNull()).distinct()
 
     def transform(stream: DataFrame) -> DataFrame:
-        return (
-            stream.join(serials, "serialnumber", "left_semi")
-            .select("sensorreadingtime", "serialnumber", "distancefromobject")
-            .dropDuplicates()
-        )
-
-    return append_zone(spark, "step_trainer_trusted", steps, transform, max_files_per_trigger)
+        owned = stream.join(serials, "serialnumber", "left_semi")
+        return owned.select("sensorreadingtime", "serialnumber", "distancefromobject")
 
-
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    return sorted(done)
+    day = epoch_ms_to_date("sensorreadingtime")
+    return distinct_zone(spark, "step_trainer_trusted", steps, transform, day, max_files_per_trigger)
 
 
-def upsert_snapshots(
+def upsert_stream(
     spark: SparkSession,
     name: str,
     source: str,
     prepare: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    key: Sequence[str],
+    order: Sequence[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Maintain a keyed table from a stream by upserting every batch into a new snapshot.
+    """Maintain a table with one row per ``key`` from a stream; the greatest ``order`` wins.
 
-    Batch ``n`` merges into the latest complete snapshot and writes ``v=n``; a
-    retried batch rewrites the same snapshot, so replays change nothing. Returns
-    the latest snapshot.
+    Each batch reads and replaces only the parts of the table that hold its keys. Returns the
+    table, order columns included.
     """
     loc = stream_location(spark, name, source)
-    root = f"{loc}/snapshots"
+    table = re.sub(r"\W", "_", loc.rpartition("/")[2])
+    schema = prepare(spark.read.parquet(source)).schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        target = f"{VERSION_PREFIX}{batch_id:012d}"
-        earlier = [v for v in _versions(spark, root) if v < target]
-        current = spark.read.parquet(f"{root}/{earlier[-1]}") if earlier else None
-        merge(current, batch).write.mode("overwrite").parquet(f"{root}/{target}")
+        upsert_keyed(batch, "streams", table, order, batch_wins=False)
 
+    open_keyed(spark, "streams", table, schema, key, f"{loc}/table")
     stream = read_stream(spark, source, _schema_of(spark, source), max_files_per_trigger)
-    writer = prepare(stream).writeStream.foreachBatch(upsert).option("checkpointLocation", f"{loc}/checkpoint")
-    run_available(writer)
-    versions = _versions(spark, root)
-    if not versions:
-        return merge(None, prepare(spark.read.parquet(source)).limit(0))
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+    run_available(prepare(stream).writeStream.foreachBatch(upsert).option("checkpointLocation", f"{loc}/checkpoint"))
+    return spark.table(f"streams.{table}").select(*schema.fieldNames())
 
 
 def stream_session_item_history(
@@ -182,55 +202,33 @@ def stream_session_item_history(
 ) -> DataFrame:
     """Maintain the session-item table from the event stream; the newest (file, line) wins.
 
-    Snapshots keep the arrival order, so a late row that arrives in a later batch
+    The table keeps the arrival order, so a late row that arrives in a later batch
     loses to a newer row stored earlier.
     """
 
-    def prepare(stream: DataFrame) -> DataFrame:
-        return serving.consolidate_events(stream, keep=ARRIVAL)
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        batch_rows = batch.select(
-            "sessionId", "itemInSession", "artist", F.col("song").alias("song_title"),
-            F.col("length").cast("float").alias("song_length"), *ARRIVAL,
-        )
-        return upsert_by_key(current, batch_rows, ["sessionId", "itemInSession"], list(ARRIVAL), batch_wins=False)
+    def prepare(rows: DataFrame) -> DataFrame:
+        return serving.session_items(serving.consolidate_events(rows, keep=ARRIVAL))
 
-    snapshot = upsert_snapshots(spark, "session_item_history", events, prepare, merge, max_files_per_trigger)
-    return snapshot.select("sessionId", "itemInSession", "artist", "song_title", "song_length")
+    key = ["sessionId", "itemInSession"]
+    table = upsert_stream(spark, "session_item_history", events, prepare, key, ARRIVAL, max_files_per_trigger)
+    return table.select(*key, "artist", "song_title", "song_length")
 
 
 def stream_plays_by_hour(
     spark: SparkSession, events: str, songs: DataFrame, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep plays per hour current; each distinct songplay tuple counts once across batches.
-
-    Each micro-batch publishes the complete 24-row result as a new snapshot, so a
-    reader never sees a half-written result and a replayed batch rewrites its own.
-    """
+    """Keep plays per hour current; each distinct songplay tuple counts once across batches."""
     catalog = (
         songs.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
         .select("title", "artist_name", "song_id", "artist_id")
         .distinct()
     )
-    loc = stream_location(spark, "plays_by_hour", events)
-    stream = read_stream(spark, events, _schema_of(spark, events), max_files_per_trigger)
-    plays = warehouse.song_plays(stream).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    joined = plays.join(catalog, (plays["song"] == catalog["title"]) & (plays["artist"] == catalog["artist_name"]))
-    tuples = warehouse.songplay_tuple(joined).dropDuplicates()
-    per_hour = tuples.groupBy(F.hour("start_time").cast("int").alias("hour")).agg(
-        F.count(F.lit(1)).alias("play_count")
-    )
-    root = f"{loc}/snapshots"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/{VERSION_PREFIX}{batch_id:012d}")
+    def transform(rows: DataFrame) -> DataFrame:
+        plays = warehouse.song_plays(rows).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+        joined = plays.join(catalog, (plays["song"] == catalog["title"]) & (plays["artist"] == catalog["artist_name"]))
+        return warehouse.songplay_tuple(joined)
 
-    writer = per_hour.writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", f"{loc}/checkpoint"
-    )
-    run_available(writer)
-    versions = _versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], "hour int, play_count bigint")
-    return spark.read.parquet(f"{root}/{versions[-1]}").orderBy("hour")
+    tuples = distinct_zone(spark, "plays_by_hour", events, transform, F.to_date("start_time"), max_files_per_trigger)
+    per_hour = tuples.groupBy(F.hour("start_time").cast("int").alias("hour"))
+    return per_hour.agg(F.count(F.lit(1)).alias("play_count")).orderBy("hour")
