@@ -88,3 +88,14 @@ def test_busy_account_is_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_plays_of_infinite_length_are_left_out_of_concurrent_plays(spark, sf):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.listening import peak_concurrent_plays
+
+    events = spark.read.parquet(f"{sf}/listen_events.parquet").where("page = 'NextSong'").limit(50)
+    endless = events.limit(1).withColumn("length", F.lit(float("inf"))).withColumn("line_no", F.lit(-1))
+    with_it = peak_concurrent_plays(events.unionByName(endless)).orderBy("hour_start").collect()
+    assert with_it == peak_concurrent_plays(events).orderBy("hour_start").collect() != []

@@ -94,13 +94,15 @@ def songplays_by_day(
 ) -> DataFrame:
     """Create an empty fact and append the batches of ``events`` in log-file date order.
 
-    The log is matched to the catalog once (each row tagged with its file's day) and
-    checkpointed; every daily append then works on that day's matched tuples only.
+    The log is matched to the catalog once and stored by the day of its file; every daily
+    append then reads that day's matched tuples only.
     """
     reset_tables(spark, database, [table])
     empty = spark.createDataFrame([], struct(SONGPLAYS_DDL))
     write_with_layout(empty, database, table, fresh_dir(spark, table), style="even", buckets=1)
-    staged = songplay_rows_by_day(events, songs).checkpoint(eager=True)
+    matched, path = songplay_rows_by_day(events, songs), fresh_dir(spark, "songplays_by_day")
+    matched.write.partitionBy("day").parquet(path)
+    staged = spark.read.schema(matched.schema).parquet(path)
     days = staged.groupBy("day").agg(F.min("start_time"), F.max("start_time")).orderBy("day").collect()
     next_id = 0
     for day, lo, hi in days:

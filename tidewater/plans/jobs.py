@@ -17,7 +17,7 @@ from tidewater.operators.quality import Rule
 from tidewater.plans import analytics, lake, listening, model, motion, usage, warehouse
 from tidewater.plans.lake_build import check_and_write_zone
 from tidewater.session import fresh_dir
-from tidewater.sinks.catalog import guard_not_null, reset_tables, write_with_layout
+from tidewater.sinks.catalog import guard_not_null, write_with_layout
 from tidewater.sources.tables import read_parquet_table
 
 WAREHOUSE_DB = "warehouse"
@@ -68,7 +68,6 @@ def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fact = warehouse.fact_songplays(_events(spark, root), _songs(spark, root), spread=buckets)
-    reset_tables(spark, WAREHOUSE_DB, ["songplays"])
     guarded = guard_not_null(fact, ["start_time", "user_id"], "songplays")
     return write_with_layout(
         guarded,
@@ -91,7 +90,6 @@ def songplays_all_matches(spark: SparkSession, root: str) -> DataFrame:
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
     """Build the users dimension and store it as a small sorted table for broadcast joins."""
     users = warehouse.dim_users(_events(spark, root))
-    reset_tables(spark, WAREHOUSE_DB, ["users"])
     return write_with_layout(
         users, WAREHOUSE_DB, "users", fresh_dir(spark, "users"), style="all", sort_by=["user_id"]
     )
@@ -119,7 +117,6 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
     bucketed write adds no shuffle.
     """
     time = warehouse.dim_time(_events(spark, root))
-    reset_tables(spark, WAREHOUSE_DB, ["time"])
     return write_with_layout(
         time, WAREHOUSE_DB, "time", fresh_dir(spark, "time"), style="key", key="start_time",
         sort_by=["start_time"], prepartitioned=True,

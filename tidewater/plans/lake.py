@@ -136,10 +136,12 @@ def reduced_dataset(customers: DataFrame, readings: DataFrame, steps: DataFrame)
 
     No consent filter. Distinct over the ten customer columns plus ``timestamp``,
     ``x``, ``y``, ``z`` and ``distancefromobject``. Readings find their owner first and
-    then meet only the steps of that owner's device.
+    then meet only the steps of that owner's device; the customer's columns come last.
     """
     latest = latest_customer_per_email(customers)
-    owned = salted_join(readings.select("user", "timestamp", "x", "y", "z"), latest, [("user", "email")], SALTS)
+    owners = latest.select("email", "serialnumber")
+    owned = salted_join(readings.select("user", "timestamp", "x", "y", "z"), owners, [("user", "email")], SALTS)
     own_steps = steps.select("serialnumber", F.col("sensorreadingtime").alias("timestamp"), "distancefromobject")
-    joined = owned.join(own_steps, ["serialnumber", "timestamp"])
-    return joined.select(*CUSTOMER_COLUMNS, "timestamp", "x", "y", "z", "distancefromobject").distinct()
+    values = ["timestamp", "x", "y", "z", "distancefromobject"]
+    found = owned.join(own_steps, ["serialnumber", "timestamp"]).select("user", *values).distinct()
+    return salted_join(found, latest, [("user", "email")], SALTS).select(*CUSTOMER_COLUMNS, *values)

@@ -101,9 +101,9 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
 
     A song starts in the second of its event and lasts its length, rounded up. Starts and
     ends are summed per second before they are put in order, so an hour has at most 3600
-    rows however many songs play in it.
+    rows however many songs play in it. Plays without a finite length are left out.
     """
-    timed = song_plays(events).where((F.col("length") > 0) & ~F.isnan("length"))
+    timed = song_plays(events).where((F.col("length") > 0) & (F.col("length") < F.lit(float("inf"))))
     plays = log_lines(timed, F.floor(F.col("ts") / 1000).alias("start"), F.ceil("length").alias("seconds"))
     spans = plays.select("start", (F.col("start") + F.col("seconds")).alias("end"))
     hours = F.sequence(F.floor(F.col("start") / HOUR_SECONDS), F.floor((F.col("end") - 1) / HOUR_SECONDS))
