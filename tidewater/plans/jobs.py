@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import quality
 from tidewater.operators.quality import Rule
-from tidewater.plans import analytics, lake, listening, model, motion, usage, warehouse
+from tidewater.plans import analytics, engagement, lake, listening, model, motion, recommend, usage, warehouse
 from tidewater.plans.lake_build import check_and_write_zone
 from tidewater.session import fresh_dir
 from tidewater.sinks.catalog import guard_not_null, write_with_layout
@@ -460,6 +460,26 @@ def catalog_match_candidates(spark: SparkSession, root: str) -> DataFrame:
     return listening.catalog_match_candidates(_events(spark, root), _songs(spark, root))
 
 
+def song_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of each song and the thumbs and playlist additions they earned."""
+    return engagement.song_feedback(_events(spark, root))
+
+
+def song_companions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` songs most often played in the same sessions as each song."""
+    return engagement.song_companions(_star(spark, root)[2], k)
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many listeners of each starting week still play songs in later weeks."""
+    return engagement.listener_retention(_events(spark, root))
+
+
+def song_recommendations(spark: SparkSession, root: str, until: str = "2021-03-25 00:00:00") -> DataFrame:
+    """Ten songs for each listener that are new to them, learned from plays before ``until``."""
+    return recommend.recommend_songs(_star(spark, root)[2], until)
+
+
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The longest pause between readings of each accelerometer user."""
     return motion.reading_gaps(_readings(spark, root))

@@ -138,3 +138,23 @@ _ZONES = {
 PUBLISHED_FIELD_AUDIT_SQL = (
     "SELECT *, TRUE AS permitted FROM (" + " UNION ALL ".join(_fields_sql(zone, *of) for zone, of in _ZONES.items()) + ")"
 )
+
+_ZONES = {
+    "customer_trusted": CUSTOMER_TRUSTED_SQL,
+    "accelerometer_trusted": ACCELEROMETER_TRUSTED_SQL,
+    "customers_curated": CUSTOMERS_CURATED_SQL,
+    "step_trainer_trusted": STEP_TRAINER_TRUSTED_SQL,
+    "machine_learning_curated": MACHINE_LEARNING_CURATED_SQL,
+}
+
+CONSENT_WITHDRAWAL_SQL = f"""
+WITH latest AS ({LATEST_CUSTOMER_PER_EMAIL_SQL}),
+remaining AS (
+  SELECT * FROM customer_landing WHERE email NOT IN (
+    SELECT email FROM latest WHERE sharewithresearchasofdate IS NULL
+    INTERSECT SELECT email FROM customer_landing WHERE sharewithresearchasofdate IS NOT NULL))
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_before, "
+    f"(SELECT count(*) FROM ({sql.replace('customer_landing', 'remaining')})) AS rows_after"
+    for name, sql in _ZONES.items()
+)
