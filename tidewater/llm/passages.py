@@ -38,6 +38,8 @@ BLOCK_WORDS = 1 << 19
 #: Bits of the broadcast bitmap of recurring anchors (16 MB), at any corpus size.
 BITMAP_BITS = 27
 CHUNK_BITS = 20
+#: Keys that hold more than one in so many rows are joined by a broadcast; there are fewer than this.
+HOT_SHARE = 1000
 
 
 def rolling(values: np.ndarray, size: int, base: int) -> np.ndarray:
@@ -186,6 +188,18 @@ def candidate_runs(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     return texts.select("id", "text_hash", "text").mapInArrow(run, schema)
 
 
+def join_spread(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored ``rows`` joined to the stored, unique ``keys``, whose column ``n`` counts their rows.
+
+    The rows of a key with a large share of them all stay where they are and are never
+    gathered in one task; only the others are shuffled.
+    """
+    hot = F.col("n") > rows.count() / HOT_SHARE
+    often = F.broadcast(keys.where(hot).drop("n"))
+    others = rows.join(often.select(key), key, "left_anti").join(keys.where(~hot).drop("n"), key)
+    return rows.join(often, key).unionByName(others)
+
+
 def recurring_places(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     """The places (id, text_hash, ``starts``) at which windows start that also start elsewhere.
 
@@ -197,19 +211,21 @@ def recurring_places(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     runs = staged(candidate_runs(texts, window, phrase), "window-runs")
     kinds = staged(
         runs.groupBy("anchor").agg(
-            F.count("*").alias("runs"), F.min("content").alias("lo"), F.max("content").alias("hi"), F.max("periodic").alias("periodic")
+            F.count("*").alias("n"), F.min("content").alias("lo"), F.max("content").alias("hi"), F.max("periodic").alias("periodic")
         )
-        .select("anchor", ((F.col("lo") != F.col("hi")) | F.col("periodic")).alias("mixed"), "runs")
-        .where("mixed or runs > 1").drop("runs"),
+        .select("anchor", ((F.col("lo") != F.col("hi")) | F.col("periodic")).alias("mixed"), "n")
+        .where("mixed or n > 1"),
         "anchors",
     )
-    whole = runs.join(kinds.where("not mixed"), "anchor").select("id", "text_hash", F.struct("start", "n").alias("windows"))
-    single = runs.join(kinds.where("mixed"), "anchor").select(
+    copied, mixed = kinds.where("not mixed").drop("mixed"), kinds.where("mixed").drop("mixed")
+    places = runs.select("id", "text_hash", "anchor", F.struct("start", "n").alias("windows"))
+    whole = join_spread(places, copied, "anchor").select("id", "text_hash", "windows")
+    single = join_spread(runs.select("id", "text_hash", "anchor", "start", "hashes"), mixed, "anchor").select(
         "id", "text_hash", "start", F.posexplode("hashes").alias("offset", "hash")
     )
     windows = staged(single.select("id", "text_hash", (F.col("start") + F.col("offset")).alias("start"), "hash"), "windows")
-    confirmed = windows.groupBy("hash").count().where("count > 1").select("hash")
-    alone = windows.join(confirmed, "hash").select("id", "text_hash", F.struct("start", F.lit(1).alias("n")).alias("windows"))
+    confirmed = staged(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "recurring-windows")
+    alone = join_spread(windows, confirmed, "hash").select("id", "text_hash", F.struct("start", F.lit(1).alias("n")).alias("windows"))
     return whole.unionByName(alone).groupBy("id", "text_hash").agg(F.collect_set("windows").alias("starts"))
 
 
