@@ -44,7 +44,8 @@ ORDER = np.uint64(0xD6E8FEB86659FD93)
 BLOCK_WORDS = 1 << 19
 #: A place is a block's number followed by this many bits for the word within the block.
 PLACE_BITS = 30
-#: Bits for the blocks of one input partition, below the partition's number.
+#: Bits for the blocks of one input partition, below the partition's number. An Arrow batch gives at least
+#: one block, so a partition of more than 8,192 batches (some 80 million rows) fails and must be split.
 SEQUENCE_BITS = 13
 #: Passages are cut where their first place crosses a multiple of this many words.
 PIECE = 1 << 10
