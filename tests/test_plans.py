@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import rows
-from tidewater.plans import analytics, lake, serving, warehouse
+from tidewater.plans import analytics, jobs, lake, serving, warehouse
 from tidewater.plans.serving import ARRIVAL
 from tidewater.sources.tables import read_parquet_table
 
@@ -112,3 +112,12 @@ def test_salted_join_splits_a_hot_key(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def _copies_are_never_broadcast(df) -> None:
+    joins = [line for line in _plan(df).split("\n") if "Join " in line and "_salt" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+
+
+def test_training_table_gathers_no_salted_copies_on_the_driver(spark, sf):
+    _copies_are_never_broadcast(jobs._training(spark, sf, same_owner=False))
