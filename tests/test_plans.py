@@ -121,3 +121,9 @@ def _copies_are_never_broadcast(df) -> None:
 
 def test_training_table_gathers_no_salted_copies_on_the_driver(spark, sf):
     _copies_are_never_broadcast(jobs._training(spark, sf, same_owner=False))
+
+
+def test_trusted_readings_are_made_distinct_where_the_join_left_them(tables):
+    trusted = lake.customer_trusted(tables["customer_landing"])
+    plan = _plan(lake.accelerometer_trusted(tables["accelerometer_landing"], trusted))
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]

@@ -6,7 +6,7 @@ are compared exactly (case and trailing blanks matter).
 
 The semi-joins run against distinct keys (emails, serials), which Spark reduces
 map-side. They are salted, so that the rows of a busy key (such as a shared demo
-account) are spread over several tasks where the keys are not broadcast.
+account) are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def customer_trusted(customers: DataFrame) -> DataFrame:
 def accelerometer_trusted(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Distinct readings whose ``user`` is the email of at least one trusted customer."""
     emails = trusted.select(F.col("email").alias("user")).where(F.col("user").isNotNull()).distinct()
-    return salted_join(readings, emails, [("user", "user")], SALTS, "left_semi").distinct()
+    return salted_join(readings, emails, [("user", "user")], SALTS, "left_semi", distinct=True)
 
 
 def customers_curated(trusted: DataFrame, readings: DataFrame) -> DataFrame:
@@ -43,11 +43,8 @@ def customers_curated(trusted: DataFrame, readings: DataFrame) -> DataFrame:
 def step_trainer_trusted(steps: DataFrame, curated: DataFrame) -> DataFrame:
     """Distinct device readings of serial numbers owned by curated customers."""
     serials = curated.select("serialnumber").where(F.col("serialnumber").isNotNull()).distinct()
-    return (
-        salted_join(steps, serials, [("serialnumber", "serialnumber")], SALTS, "left_semi")
-        .select("sensorreadingtime", "serialnumber", "distancefromobject")
-        .distinct()
-    )
+    readings = steps.select("sensorreadingtime", "serialnumber", "distancefromobject")
+    return salted_join(readings, serials, [("serialnumber", "serialnumber")], SALTS, "left_semi", distinct=True)
 
 
 def machine_learning_curated(

@@ -37,7 +37,7 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 def readings_before_consent(customers: DataFrame, readings: DataFrame) -> DataFrame:
     """Users of the trusted zone with readings from before their first consent date, and how many."""
     dates = customer_trusted(customers).groupBy("email").agg(F.min(CONSENT).alias("consent_date"))
-    dated = salted_join(readings.select("user", "timestamp", "x", "y", "z"), dates, [("user", "email")], SALTS).distinct()
+    dated = salted_join(readings.select("user", "timestamp", "x", "y", "z"), dates, [("user", "email")], SALTS, distinct=True)
     counted = dated.groupBy("user", "consent_date").agg(
         F.count("*").alias("readings"), F.count_if(F.col("timestamp") < F.col("consent_date")).alias("early_readings")
     )
