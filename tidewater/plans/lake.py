@@ -47,6 +47,15 @@ def step_trainer_trusted(steps: DataFrame, curated: DataFrame) -> DataFrame:
     return salted_join(readings, serials, [("serialnumber", "serialnumber")], SALTS, "left_semi", distinct=True)
 
 
+def _owned_steps(steps: DataFrame, owners: DataFrame) -> DataFrame:
+    """Step readings with the ``user`` who owns their device and their time as ``timestamp`` too."""
+    owned = owners.select(F.col("serialnumber").alias("device"), F.col("email").alias("user"), *owners.columns[2:])
+    columns = [steps[c] for c in ("sensorreadingtime", "serialnumber", "distancefromobject")]
+    return salted_join(steps.select(*columns), owned, [("serialnumber", "device")], SALTS).drop("device").withColumn(
+        "timestamp", F.col("sensorreadingtime")
+    )
+
+
 def machine_learning_curated(
     steps: DataFrame, readings: DataFrame, curated: DataFrame, same_owner: bool = False
 ) -> DataFrame:
@@ -60,9 +69,9 @@ def machine_learning_curated(
 
     The customer side is reduced to a count of rows per email (per email and serial) and
     the pairs are replicated by that count, which is the same bag of rows as joining
-    every customer row. Joins on the email are salted, so that the readings of a busy
-    account are spread. With ``same_owner`` readings find their device first and then
-    meet only its own steps; otherwise readings and steps meet on time alone.
+    every customer row. Joins with customers are salted, so that the rows of a busy
+    account or device are spread. With ``same_owner`` steps find their owner first and then
+    meet only that person's readings; otherwise readings and steps meet on time alone.
     """
     pairs = None if same_owner else steps.select("sensorreadingtime", "serialnumber", "distancefromobject").join(
         readings.select("user", "timestamp", "x", "y", "z"),
@@ -75,9 +84,8 @@ def machine_learning_curated(
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     if same_owner:
-        owned = salted_join(readings.select("user", "timestamp", "x", "y", "z"), owners, [("user", "email")], SALTS)
-        owned = owned.withColumn("sensorreadingtime", F.col("timestamp"))
-        matched = steps.join(owned, ["serialnumber", "sensorreadingtime"])
+        owned = _owned_steps(steps, owners)
+        matched = owned.join(readings.select("user", "timestamp", "x", "y", "z"), ["user", "timestamp"])
     else:
         matched = salted_join(pairs, owners, [("user", "email")], SALTS)
     return matched.select(
@@ -132,13 +140,13 @@ def reduced_dataset(customers: DataFrame, readings: DataFrame, steps: DataFrame)
     """Each email's latest registration joined to its readings and its own device's readings.
 
     No consent filter. Distinct over the ten customer columns plus ``timestamp``,
-    ``x``, ``y``, ``z`` and ``distancefromobject``. Readings find their owner first and
-    then meet only the steps of that owner's device; the customer's columns come last.
+    ``x``, ``y``, ``z`` and ``distancefromobject``. Steps find their device's owner first and then
+    meet only that person's readings, which leaves equal rows side by side. The customer's
+    columns come last, with few salts, since each one copies them all.
     """
     latest = latest_customer_per_email(customers)
-    owners = latest.select("email", "serialnumber")
-    owned = salted_join(readings.select("user", "timestamp", "x", "y", "z"), owners, [("user", "email")], SALTS)
-    own_steps = steps.select("serialnumber", F.col("sensorreadingtime").alias("timestamp"), "distancefromobject")
+    own_steps = _owned_steps(steps, latest.select("email", "serialnumber"))
     values = ["timestamp", "x", "y", "z", "distancefromobject"]
-    found = owned.join(own_steps, ["serialnumber", "timestamp"]).select("user", *values).distinct()
-    return salted_join(found, latest, [("user", "email")], SALTS).select(*CUSTOMER_COLUMNS, *values)
+    own = readings.select("user", "timestamp", "x", "y", "z").join(own_steps, ["user", "timestamp"])
+    found = own.select("user", *values).distinct()
+    return salted_join(found, latest, [("user", "email")], SALTS // 4).select(*CUSTOMER_COLUMNS, *values)
