@@ -127,3 +127,7 @@ def test_trusted_readings_are_made_distinct_where_the_join_left_them(tables):
     trusted = lake.customer_trusted(tables["customer_landing"])
     plan = _plan(lake.accelerometer_trusted(tables["accelerometer_landing"], trusted))
     assert "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
+def test_same_owner_training_gathers_no_salted_copies_on_the_driver(spark, sf):
+    _copies_are_never_broadcast(jobs._training(spark, sf, same_owner=True))
