@@ -131,3 +131,7 @@ def test_trusted_readings_are_made_distinct_where_the_join_left_them(tables):
 
 def test_same_owner_training_gathers_no_salted_copies_on_the_driver(spark, sf):
     _copies_are_never_broadcast(jobs._training(spark, sf, same_owner=True))
+
+
+def test_motion_features_gather_no_salted_copies_on_the_driver(spark, sf):
+    _copies_are_never_broadcast(jobs.motion_features(spark, sf))
