@@ -97,3 +97,12 @@ def test_withdrawn_people_leave_no_rows_or_files(spark, sf):
         assert zone.count() == report[name]["rows_after"] < report[name]["rows_before"]
     files = [f for folder in set(shared.glob("tidewater/*")) - earlier for f in folder.rglob("*.json")]
     assert files and not any(person in f.read_text() for f in files)
+
+
+def test_companions_are_counted_by_number_and_tied_by_id(spark):
+    # Song ids made up for the test, in code-point order.
+    ids = ["B", "a", "é", "￮", "\U0001f3b5"]
+    plays = spark.createDataFrame([(1, i) for i in reversed(ids)] + [(2, None)], "session_id long, song_id string").where("song_id is not null")
+    found = engagement.song_companions(plays)
+    assert [r["companion_id"] for r in found.where("song_id = 'B'").orderBy("companion_rank").collect()] == ids[1:]
+    assert "song_no" in found._jdf.queryExecution().optimizedPlan().toString()

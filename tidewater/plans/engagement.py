@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import epoch_ms_to_date
+from tidewater.operators.ids import with_surrogate_key
 from tidewater.plans.listening import log_lines
 from tidewater.plans.warehouse import PLAY_PAGE, song_plays
+from tidewater.session import fresh_dir
 
 #: Pages on which listeners react to a song, and the columns that count them.
 REACTIONS = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
@@ -60,23 +62,30 @@ def song_companions(plays: DataFrame, k: int = 10) -> DataFrame:
 
     ``plays`` are rows of the songplays fact. Songs with equal counts are ranked by id. The
     songs of a long session are dealt into groups, and each pair of groups is matched on its
-    own, so that no task holds all pairs of a session.
+    own, so that no task holds all pairs of a session. Pairs by far outnumber plays, so they are
+    counted and ranked by small song numbers, which follow the order of the ids.
     """
-    songs = plays.where("session_id is not null").select("session_id", "song_id").distinct()
-    groups = songs.groupBy("session_id").agg(F.ceil(F.count("*") / SONG_GROUP).alias("groups")).where("groups > 0")
-    dealt = songs.join(groups, "session_id").withColumn("own", F.pmod(F.xxhash64("song_id"), "groups"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))
-    left = dealt.select("session_id", F.col("own").alias("a"), other.alias("b"), F.col("song_id").alias("first"))
-    right = dealt.select("session_id", other.alias("a"), F.col("own").alias("b"), F.col("song_id").alias("second"))
-    pairs = left.join(right, ["session_id", "a", "b"]).where("first < second")
+    spark, path = plays.sparkSession, fresh_dir(plays.sparkSession, "session-songs")
+    plays.where("session_id is not null").select("session_id", "song_id").distinct().write.parquet(path)
+    played = spark.read.parquet(path)
+    numbers = with_surrogate_key(played.select("song_id").distinct(), "song_no", order=["song_id"])
+    songs = played.join(numbers, "song_id").select("session_id", F.col("song_no").cast("int"))
+    groups = songs.groupBy("session_id").agg(F.ceil(F.count("*") / SONG_GROUP).cast("int").alias("groups")).where("groups > 0")
+    dealt = songs.join(groups, "session_id").withColumn("own", F.pmod(F.hash("song_no"), "groups"))
+    other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    left = dealt.select("session_id", F.col("own").alias("a"), other.alias("b"), F.col("song_no").alias("first"))
+    right = dealt.select("session_id", other.alias("a"), F.col("own").alias("b"), F.col("song_no").alias("second"))
+    pairs = left.join(right.hint("merge"), ["session_id", "a", "b"]).where("first < second")
     together = pairs.groupBy("first", "second").agg(F.count("*").alias("sessions_together"))
     both_ways = F.inline(F.array(
-        F.struct(F.col("first").alias("song_id"), F.col("second").alias("companion_id")),
-        F.struct(F.col("second").alias("song_id"), F.col("first").alias("companion_id")),
+        F.struct(F.col("first").alias("song"), F.col("second").alias("companion")),
+        F.struct(F.col("second").alias("song"), F.col("first").alias("companion")),
     ))
-    best = Window.partitionBy("song_id").orderBy(F.desc("sessions_together"), "companion_id")
+    best = Window.partitionBy("song").orderBy(F.desc("sessions_together"), "companion")
     ranked = together.select("sessions_together", both_ways).withColumn("companion_rank", F.row_number().over(best))
-    return ranked.where(F.col("companion_rank") <= k).select("song_id", "companion_rank", "companion_id", "sessions_together")
+    named = lambda number, name: numbers.select(F.col("song_no").cast("int").alias(number), F.col("song_id").alias(name))
+    listed = ranked.where(F.col("companion_rank") <= k).join(named("companion", "companion_id"), "companion")
+    return listed.join(named("song", "song_id"), "song").select("song_id", "companion_rank", "companion_id", "sessions_together")
 
 
 def listener_retention(events: DataFrame) -> DataFrame:
