@@ -106,7 +106,7 @@ def songplays_by_day(
     days = staged.groupBy("day").agg(F.min("start_time"), F.max("start_time")).orderBy("day").collect()
     next_id = 0
     for day, lo, hi in days:
-        batch = staged.where(F.col("day") == F.lit(day)).select(*SONGPLAY_TUPLE).distinct()
+        batch = staged.where(F.col("day") == F.lit(day)).select(*SONGPLAY_TUPLE)  # distinct since it was stored
         next_id = append_rows(spark, f"{database}.{table}", batch, (lo, hi), next_id)
     return spark.table(f"{database}.{table}")
 
