@@ -135,3 +135,9 @@ def test_same_owner_training_gathers_no_salted_copies_on_the_driver(spark, sf):
 
 def test_motion_features_gather_no_salted_copies_on_the_driver(spark, sf):
     _copies_are_never_broadcast(jobs.motion_features(spark, sf))
+
+
+@pytest.mark.parametrize("same_owner", [False, True])
+def test_steps_and_readings_meet_without_a_broadcast(spark, sf, same_owner):
+    joins = [line for line in _plan(jobs._training(spark, sf, same_owner)).split("\n") if "Join " in line and "timestamp#" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]

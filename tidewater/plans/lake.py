@@ -71,10 +71,11 @@ def machine_learning_curated(
     the pairs are replicated by that count, which is the same bag of rows as joining
     every customer row. Joins with customers are salted, so that the rows of a busy
     account or device are spread. With ``same_owner`` steps find their owner first and then
-    meet only that person's readings; otherwise readings and steps meet on time alone.
+    meet only that person's readings; otherwise readings and steps meet on time alone. Both sides
+    grow with the lake and are many times larger in memory than in their files, so neither is broadcast.
     """
     pairs = None if same_owner else steps.select("sensorreadingtime", "serialnumber", "distancefromobject").join(
-        readings.select("user", "timestamp", "x", "y", "z"),
+        readings.select("user", "timestamp", "x", "y", "z").hint("merge"),
         F.col("sensorreadingtime") == F.col("timestamp"),
     )
     keys = ["email", "serialnumber"] if same_owner else ["email"]
@@ -85,7 +86,7 @@ def machine_learning_curated(
     )
     if same_owner:
         owned = _owned_steps(steps, owners)
-        matched = owned.join(readings.select("user", "timestamp", "x", "y", "z"), ["user", "timestamp"])
+        matched = owned.join(readings.select("user", "timestamp", "x", "y", "z").hint("merge"), ["user", "timestamp"])
     else:
         matched = salted_join(pairs, owners, [("user", "email")], SALTS)
     return matched.select(
