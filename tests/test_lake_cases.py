@@ -82,3 +82,12 @@ def test_lake_build_reruns_overwrite_and_log_rule_outcomes(spark, sf):
     assert spark.table("lake.machine_learning_curated").columns == [
         "sensorreadingtime", "serialnumber", "distancefromobject", "timestamp", "x", "y", "z"
     ]
+
+
+def test_zones_are_stored_compressed(spark, sf):
+    from tidewater.plans.lake_build import lake_zones_build
+
+    lake_zones_build(spark, sf)
+    for zone in ("customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted", "machine_learning_curated"):
+        files = spark.table(f"lake.{zone}").inputFiles()
+        assert files and all(f.endswith(".json.gz") for f in files)

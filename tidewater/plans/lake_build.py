@@ -1,8 +1,8 @@
 """The lake promotion job: landing tables to trusted and curated zones and the training table.
 
 Each zone is checked with the zone rule set while it is written; the outcome is
-recorded, never used to block the write. Zones are written as JSON catalog tables
-and a rerun overwrites them, so counts never grow on a second run.
+recorded, never used to block the write. Zones are written as JSON catalog tables, in
+gzip files, and a rerun overwrites them, so counts never grow on a second run.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def check_and_write_zone(
         write_zone(logged, database, "zone_checks", f"{shared_dir(spark)}/tidewater/zone_checks/{database}", mode="append")
         recorded.append(outcomes)
 
-    stored = write_zone(watched, database, table, fresh_dir(spark, table), before_switch=record)
+    stored = write_zone(watched, database, table, fresh_dir(spark, table), before_switch=record, compression="gzip")
     return stored, recorded[0]
 
 
