@@ -99,6 +99,28 @@ def test_withdrawn_people_leave_no_rows_or_files(spark, sf):
     assert files and not any(person in f.read_text() for f in files)
 
 
+def test_no_file_of_any_codec_names_withdrawn_people(spark, sf):
+    customers = spark.read.parquet(f"{sf}/customer_landing.parquet").where("sharewithresearchasofdate is not null")
+    readings = spark.read.parquet(f"{sf}/accelerometer_landing.parquet")
+    person = customers.join(readings, F.col("email") == F.col("user"), "left_semi").agg(F.min("email")).first()[0]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("tidewater/*"))
+    consent.consent_withdrawal(spark, sf, [person], "withdrawn_files")
+    folders = [str(f) for f in set(shared.glob("tidewater/*")) - earlier if f.suffix != ".db" and f.name != "catalog"]
+    assert len(folders) == len(consent.ZONES)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folders)
+    assert lines.count() and lines.where(F.col("value").contains(person)).isEmpty()
+    assert all(f.endswith(".gz") for f in spark.table("withdrawn_files.accelerometer_trusted").inputFiles())
+
+
+def test_readings_stay_in_place_when_few_people_withdraw(spark, sf):
+    source = {"accelerometer_trusted": "accelerometer_landing", "step_trainer_trusted": "step_trainer_landing"}
+    zones = {name: spark.read.parquet(f"{sf}/{source.get(name, 'customer_landing')}.parquet") for name in consent.ZONES}
+    few = spark.sql("SELECT 'nobody@example.test' AS email")
+    plan = consent.without_people(zones, few)["accelerometer_trusted"]._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
 def test_companions_are_counted_by_number_and_tied_by_id(spark):
     # Song ids made up for the test, in code-point order.
     ids = ["B", "a", "é", "￮", "\U0001f3b5"]

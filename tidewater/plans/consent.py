@@ -12,13 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import salted_join
 from tidewater.plans import lake
 from tidewater.session import fresh_dir
 from tidewater.sinks.zones import write_zone
 from tidewater.sources.tables import read_parquet_table
 
 ZONES = ("customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted", "machine_learning_curated")
+#: Zones of readings, which are large enough to be worth compressing.
+READING_ZONES = ("accelerometer_trusted", "step_trainer_trusted", "machine_learning_curated")
 
 
 def withdrawn_emails(customers: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def without_people(
     """
     gone = emails.select("email").where("email is not null").distinct()
     named = lambda name: zones[name].join(gone, "email", "left_anti").select(*zones[name].columns)
-    known = salted_join(zones["accelerometer_trusted"], gone, [("user", "email")], lake.SALTS, "left_anti")
+    readings = zones["accelerometer_trusted"]
+    known = readings.join(gone.withColumnRenamed("email", "user"), "user", "left_anti").select(*readings.columns)
     trusted = keep("customer_trusted", named("customer_trusted"))
     readings = keep("accelerometer_trusted", known)
     curated = keep("customers_curated", named("customers_curated"))
@@ -60,11 +62,15 @@ def consent_withdrawal(
     customers = read_parquet_table(spark, root, "customer_landing")
     readings = read_parquet_table(spark, root, "accelerometer_landing")
     gone = withdrawn_emails(customers) if emails is None else spark.createDataFrame([(e,) for e in emails], "email string")
+    # Stored, so that Spark knows how few they are and need not move the readings to find them.
+    listed = fresh_dir(spark, "withdrawn_emails")
+    gone.where("email is not null").distinct().write.parquet(listed)
+    gone = spark.read.parquet(listed)
     written: dict[str, str] = {}
 
     def store(name: str, zone: DataFrame) -> DataFrame:
         written[name] = fresh_dir(spark, name)
-        return write_zone(zone, database, name, written[name])
+        return write_zone(zone, database, name, written[name], compression="gzip" if name in READING_ZONES else "none")
 
     trusted = store("customer_trusted", lake.customer_trusted(customers))
     known = store("accelerometer_trusted", lake.accelerometer_trusted(readings, trusted))
@@ -73,7 +79,7 @@ def consent_withdrawal(
     steps = store("step_trainer_trusted", lake.step_trainer_trusted(steps, curated))
     training = store("machine_learning_curated", lake.machine_learning_curated(steps, known, curated))
     zones = dict(zip(ZONES, [trusted, known, curated, steps, training]))
-    replaced = list(written.values())
+    replaced = [listed, *written.values()]
     before = {name: zone.count() for name, zone in zones.items()}
     report = [(name, before[name], zone.count()) for name, zone in without_people(zones, gone, store).items()]
     _delete_own(spark, replaced)
