@@ -121,6 +121,14 @@ def test_readings_stay_in_place_when_few_people_withdraw(spark, sf):
     assert "LeftAnti" in plan and "SortMergeJoin" not in plan
 
 
+def test_recommendations_read_the_plays_once(spark, tmp_path):
+    # Plays made up for the test.
+    plays = [(u, f"s{(u + i) % 9}", dt.datetime(2021, 3, 1)) for u in range(12) for i in range(4)]
+    spark.createDataFrame(plays, "user_id long, song_id string, start_time timestamp_ntz").write.parquet(f"{tmp_path}/plays")
+    found = recommend.recommend_songs(spark.read.parquet(f"{tmp_path}/plays"), k=2, rank=4)
+    assert found.count() == 24 and not [f for f in found.inputFiles() if str(tmp_path) in f]
+
+
 def test_companions_are_counted_by_number_and_tied_by_id(spark):
     # Song ids made up for the test, in code-point order.
     ids = ["B", "a", "é", "￮", "\U0001f3b5"]
