@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -136,3 +137,14 @@ def test_companions_are_counted_by_number_and_tied_by_id(spark):
     found = engagement.song_companions(plays)
     assert [r["companion_id"] for r in found.where("song_id = 'B'").orderBy("companion_rank").collect()] == ids[1:]
     assert "song_no" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tasks_that_pair_songs_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(engagement, "PAIRS_PER_TASK", 100)
+    # Plays made up for the test: a session of 40 songs has 780 pairs; one song has no id, one play no session.
+    plays = [(1, f"s{i:02}") for i in range(40)] * 2 + [(1, None), (None, "s00"), (2, "s00")]
+    found = engagement.song_companions(spark.createDataFrame(plays, "session_id long, song_id string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(session_id#\d+L, a#\d+, b#\d+, 8\)", plan)) == 2
+    assert found.count() == 400 and found.where("song_id is null or companion_id is null or sessions_together <> 1").isEmpty()
+    assert engagement.song_companions(spark.createDataFrame([], "session_id long, song_id string")).collect() == []

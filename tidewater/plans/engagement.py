@@ -7,6 +7,8 @@ and puts only those sums in order.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ REACTIONS = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Pla
 ITEM_RANGE = 1000
 #: Songs of a session that are paired with each other by one task.
 SONG_GROUP = 256
+#: Pairs of songs that are made and first counted by one task.
+PAIRS_PER_TASK = 500_000
 
 
 def song_feedback(events: DataFrame) -> DataFrame:
@@ -63,19 +67,25 @@ def song_companions(plays: DataFrame, k: int = 10) -> DataFrame:
     ``plays`` are rows of the songplays fact. Songs with equal counts are ranked by id. The
     songs of a long session are dealt into groups, and each pair of groups is matched on its
     own, so that no task holds all pairs of a session. Pairs by far outnumber plays, so they are
-    counted and ranked by small song numbers, which follow the order of the ids.
+    counted and ranked by small song numbers, which follow the order of the ids, and the number
+    of tasks that make them follows the number of pairs, not the size of the plays.
     """
     spark, path = plays.sparkSession, fresh_dir(plays.sparkSession, "session-songs")
-    plays.where("session_id is not null").select("session_id", "song_id").distinct().write.parquet(path)
+    plays.where("session_id is not null and song_id is not null").select("session_id", "song_id").distinct().write.parquet(path)
     played = spark.read.parquet(path)
+    played.groupBy("session_id").agg(F.count("*").alias("size")).write.parquet(counted := fresh_dir(spark, "session-sizes"))
+    sizes = spark.read.parquet(counted)
+    made = sizes.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
+    tasks = max(1, math.ceil(made / PAIRS_PER_TASK))
     numbers = with_surrogate_key(played.select("song_id").distinct(), "song_no", order=["song_id"])
     songs = played.join(numbers, "song_id").select("session_id", F.col("song_no").cast("int"))
-    groups = songs.groupBy("session_id").agg(F.ceil(F.count("*") / SONG_GROUP).cast("int").alias("groups")).where("groups > 0")
+    groups = sizes.select("session_id", F.ceil(F.col("size") / SONG_GROUP).cast("int").alias("groups")).where("groups > 0")
     dealt = songs.join(groups, "session_id").withColumn("own", F.pmod(F.hash("song_no"), "groups"))
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     left = dealt.select("session_id", F.col("own").alias("a"), other.alias("b"), F.col("song_no").alias("first"))
     right = dealt.select("session_id", other.alias("a"), F.col("own").alias("b"), F.col("song_no").alias("second"))
-    pairs = left.join(right.hint("merge"), ["session_id", "a", "b"]).where("first < second")
+    keys = ["session_id", "a", "b"]
+    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys).where("first < second")
     together = pairs.groupBy("first", "second").agg(F.count("*").alias("sessions_together"))
     both_ways = F.inline(F.array(
         F.struct(F.col("first").alias("song"), F.col("second").alias("companion")),
