@@ -124,6 +124,30 @@ def test_daily_append_equals_fact_and_orders_ids_by_day(spark, sf):
     _assert_ids_follow_days(daily_append.songplays_daily_append(spark, sf), sf)
 
 
+def test_appends_read_only_the_part_of_the_fact_that_may_repeat(spark, monkeypatch):
+    first, second, third = "2021-03-01", "2021-03-02", "2021-03-03"
+    at = lambda text: _ms(f"2021-03-0{text}")
+    events = [
+        _event(1, None, "Song", "Band", at("1 08:00:00"), day=first),
+        _event(1, None, "Song", "Band", at("1 08:00:00"), day=first, line=2),  # twice in one file
+        _event(2, "free", "Song", "Band", at("1 09:00:00"), day=second),  # late, but new
+        _event(3, "free", "Song", "Band", at("2 09:00:00"), day=second),
+        _event(1, None, "Song", "Band", at("1 08:00:00"), day=third),  # again in a later file
+        _event(4, "free", "Song", "Band", at("3 09:00:00"), day=third),
+        (*_event(5, "free", "Song", "Band", at("3 10:00:00"))[:-2], None, 1),  # from no file: in no batch
+    ]
+    compared, append = [], daily_append.append_rows
+    monkeypatch.setattr(daily_append, "append_rows", lambda *a: compared.append(a[3]) or append(*a))
+    table = daily_append.songplays_by_day(
+        spark, spark.createDataFrame(events, EVENT_DDL), spark.createDataFrame([_song("S1", "Song", "A1", "Band")] * 2, SONG_DDL),
+        database="appended",
+    )
+    got = {r["songplay_id"]: r["user_id"] for r in table.collect()}
+    assert got[0] == 1 and {got[1], got[2]} == {2, 3} and got[3] == 4 and len(got) == 4
+    again = dt.datetime(2021, 3, 1, 8)
+    assert compared[-3:] == [(None, None), (None, None), (again, again)]
+
+
 def test_backfill_matches_daily_appends(spark, sf):
     from tidewater.sources.tables import read_parquet_table
 

songplays_daily_append: compare a day only with the plays it may repeat

Symptom: Every day's append read most of the songplays fact again, so a longer history made each day dearer.
Evidence: The fact was read between the first and last start time of the day's file. Late rows stretch that range over several earlier days, and each of the 30 later days joined its batch with what lay there. On the large log (1.4 million events, 31 days, local[6]) 22.2 million rows were read for a fact of 1.0 million.
Fix: Find once, by hash, which of a day's plays an earlier file has too. An append reads only the part of the fact in which these lie, and none if there are none. The range is no longer shifted by the session's time zone, which could let a repeated play in twice.
Effect: at 1 GB of input CPU 1135 -> 824 s, shuffle 10.18 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 2.38 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 455 -> 455 MB; at 6 GB of input CPU 6349 -> 3944 s, shuffle 97.96 -> 24.65 GB, spill 0.47 -> 0.47 GB, read 85.44 -> 40.67 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 1645 -> 1679 MB; with hot keys, at 1 GB of input CPU 1244 -> 851 s, shuffle 10.02 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 2.26 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 455 -> 455 MB.

@@ -8,7 +8,7 @@ earlier batch are always below those of a later one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ids import with_surrogate_key, with_surrogate_key_counted
@@ -36,15 +36,19 @@ def _same_tuple(left: DataFrame, right: DataFrame) -> Column:
 def new_songplays(fact: DataFrame, rows: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """Songplay tuples of ``rows`` (already distinct) that ``fact`` does not hold yet.
 
-    Only fact rows inside the batch's start-time range (``bounds``, computed here
-    when not given) can match, so the anti-join reads that slice of the fact rather
-    than all of it.
+    Only fact rows inside the batch's start-time range can match, so the anti-join reads
+    that slice of the fact rather than all of it. A caller who knows which rows the fact may
+    hold gives their range as ``bounds``, or two nulls when it can hold none of them.
     """
     if bounds is None:
         bounds = tuple(rows.agg(F.min("start_time"), F.max("start_time")).first())
+        if bounds[0] is None:
+            return rows.limit(0)
     if bounds[0] is None:
-        return rows.limit(0)
-    existing = fact.where(F.col("start_time").between(F.lit(bounds[0]), F.lit(bounds[1])))
+        return rows
+    # As text, since a plain literal would be shifted by the session's time zone.
+    first, last = (F.lit(str(b)).cast("timestamp_ntz") for b in bounds)
+    existing = fact.where(F.col("start_time").between(first, last))
     existing = existing.select(*SONGPLAY_TUPLE)
     return rows.join(existing, _same_tuple(rows, existing), "left_anti")
 
@@ -88,6 +92,18 @@ def songplay_rows_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
     return warehouse.songplay_tuple(joined, log_date().alias("day")).distinct()
 
 
+def days_with_repeats(rows: DataFrame) -> DataFrame:
+    """Every ``day`` of ``rows`` and the start times between which it repeats tuples of earlier days.
+
+    The times are null for a day that repeats none. Tuples are compared by their hash, since
+    a chance match only makes the range wider.
+    """
+    hashed = rows.select("day", "start_time", F.xxhash64(*SONGPLAY_TUPLE).alias("tuple"))
+    repeated = F.col("day") > F.min("day").over(Window.partitionBy("tuple"))
+    at = hashed.select("day", F.when(repeated, F.col("start_time")).alias("at"))
+    return at.groupBy("day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
+
 def songplays_by_day(
     spark: SparkSession, events: DataFrame, songs: DataFrame, database: str = "warehouse",
     table: str = "songplays_daily",
@@ -95,7 +111,9 @@ def songplays_by_day(
     """Create an empty fact and append the batches of ``events`` in log-file date order.
 
     The log is matched to the catalog once and stored by the day of its file; every daily
-    append then reads that day's matched tuples only.
+    append then reads that day's matched tuples only. Late rows spread a day's tuples over many
+    earlier days, but the fact can hold only those that an earlier file produced too, so an
+    append is compared only with the part of the fact in which these lie.
     """
     reset_tables(spark, database, [table])
     empty = spark.createDataFrame([], struct(SONGPLAYS_DDL))
@@ -103,9 +121,8 @@ def songplays_by_day(
     matched, path = songplay_rows_by_day(events, songs), fresh_dir(spark, "songplays_by_day")
     matched.write.partitionBy("day").parquet(path)
     staged = spark.read.schema(matched.schema).parquet(path)
-    days = staged.groupBy("day").agg(F.min("start_time"), F.max("start_time")).orderBy("day").collect()
     next_id = 0
-    for day, lo, hi in days:
+    for day, lo, hi in days_with_repeats(staged).orderBy("day").collect():
         batch = staged.where(F.col("day") == F.lit(day)).select(*SONGPLAY_TUPLE)  # distinct since it was stored
         next_id = append_rows(spark, f"{database}.{table}", batch, (lo, hi), next_id)
     return spark.table(f"{database}.{table}")
