@@ -100,6 +100,18 @@ def test_withdrawn_people_leave_no_rows_or_files(spark, sf):
     assert files and not any(person in f.read_text() for f in files)
 
 
+def test_zones_are_counted_as_they_are_written(spark, sf, monkeypatch):
+    """The training table feeds no other zone, so nothing needs to read it; here nothing can."""
+    write, last = consent.write_zone, "machine_learning_curated"
+    monkeypatch.setattr(consent, "write_zone", lambda df, db, name, *a, **b: [write(df, db, name, *a, **b), None][name == last])
+    everyone = [r[0] for r in spark.read.parquet(f"{sf}/customer_landing.parquet").select("email").distinct().collect()]
+    report = consent.consent_withdrawal(spark, sf, everyone, "counted").collect()
+    assert [r["table_name"] for r in report] == list(consent.ZONES)
+    assert all(r["rows_before"] > 0 == r["rows_after"] for r in report if r["table_name"] != "customer_trusted")
+    unnamed = spark.read.parquet(f"{sf}/customer_landing.parquet").where("email is null and sharewithresearchasofdate is not null")
+    assert report[0]["rows_after"] == unnamed.count() < report[0]["rows_before"]
+
+
 def test_no_file_of_any_codec_names_withdrawn_people(spark, sf):
     customers = spark.read.parquet(f"{sf}/customer_landing.parquet").where("sharewithresearchasofdate is not null")
     readings = spark.read.parquet(f"{sf}/accelerometer_landing.parquet")

consent_withdrawal: count the zones while they are written

Symptom: All five zones were read in full twice more, only to report their sizes.
Evidence: Each zone was counted from its stored JSON files, once before the removal and once after. On the large tables (4.1 million readings, 1.2 million steps) these ten scans were 7.8 of 26.5 million rows read.
Fix: The job that writes a zone counts its rows too.
Effect: at 1 GB of input CPU 1305 -> 1277 s, shuffle 5.93 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.69 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 713 -> 713 MB; at 6 GB of input CPU 6822 -> 6147 s, shuffle 36.62 -> 36.62 GB, spill 0.00 -> 0.00 GB, read 26.89 -> 16.21 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1228 -> 1170 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.52 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import lake
@@ -55,7 +55,8 @@ def consent_withdrawal(
     """Build the lake zones, take people out of all of them and report each zone's size before and after.
 
     ``emails`` are the people to remove, by default those whose latest registration withdrew
-    an earlier consent. The catalog shows the reduced zones once each is complete. Then the
+    an earlier consent. Rows are counted while they are written, so no zone is read again for
+    its size. The catalog shows the reduced zones once each is complete. Then the
     files that this run wrote with those people are deleted. Files of earlier runs are not
     touched: no table shows them, and the storage's lifecycle rule has to expire them.
     """
@@ -67,10 +68,14 @@ def consent_withdrawal(
     gone.where("email is not null").distinct().write.parquet(listed)
     gone = spark.read.parquet(listed)
     written: dict[str, str] = {}
+    sizes: dict[str, list[int]] = {name: [] for name in ZONES}
 
     def store(name: str, zone: DataFrame) -> DataFrame:
-        written[name] = fresh_dir(spark, name)
-        return write_zone(zone, database, name, written[name], compression="gzip" if name in READING_ZONES else "none")
+        written[name], watch = fresh_dir(spark, name), Observation()
+        counted = zone.observe(watch, F.count(F.lit(1)).alias("rows"))
+        stored = write_zone(counted, database, name, written[name], compression="gzip" if name in READING_ZONES else "none")
+        sizes[name].append(watch.get["rows"])
+        return stored
 
     trusted = store("customer_trusted", lake.customer_trusted(customers))
     known = store("accelerometer_trusted", lake.accelerometer_trusted(readings, trusted))
@@ -80,10 +85,9 @@ def consent_withdrawal(
     training = store("machine_learning_curated", lake.machine_learning_curated(steps, known, curated))
     zones = dict(zip(ZONES, [trusted, known, curated, steps, training]))
     replaced = [listed, *written.values()]
-    before = {name: zone.count() for name, zone in zones.items()}
-    report = [(name, before[name], zone.count()) for name, zone in without_people(zones, gone, store).items()]
+    without_people(zones, gone, store)
     _delete_own(spark, replaced)
-    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
+    return spark.createDataFrame([(name, *counts) for name, counts in sizes.items()], "table_name string, rows_before bigint, rows_after bigint")
 
 
 def _delete_own(spark: SparkSession, folders: list[str]) -> None:
